@@ -51,12 +51,16 @@ def minmax_scaled(x: Column, lo: Column, hi: Column, new_lo: float, new_hi: floa
 
 
 def wilson_lower_bound(up: Column, down: Column, z: float) -> Column:
-    """Lower Wilson bound of the up-vote share; 0 without votes."""
+    """Lower Wilson bound of the up-vote share; 0 without votes or without up-votes.
+
+    With no up-votes the bound is exactly 0; it is set so rather than left to
+    rounding noise of a few 1e-17 that would reorder tied reviews.
+    """
     n = (up + down).cast("double")
     p = up / n
     z2 = z * z
     bound = (p + z2 / (2 * n) - z * F.sqrt((p * (1 - p) + z2 / (4 * n)) / n)) / (1 + z2 / n)
-    return F.when(n == 0, F.lit(0.0)).otherwise(bound)
+    return F.when((n == 0) | (up == 0), F.lit(0.0)).otherwise(bound)
 
 
 def star_lower_bound(counts: list[Column], z: float) -> Column:
