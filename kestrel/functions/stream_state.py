@@ -1,0 +1,26 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+Pickled by value so executors need only pandas.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+
+def first_sighting(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Emit a line the first time its key is seen: the copy with the earliest ``ingested_at``.
+
+    Later copies (resends) find the key in the state and emit nothing.
+    """
+    rows = pd.concat(list(batches), ignore_index=True)
+    if state.exists or rows.empty:
+        return
+    state.update((True,))
+    yield rows.loc[[rows["ingested_at"].idxmin()]]
+
+
+cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
