@@ -28,6 +28,8 @@ def assert_frames_close(got: pd.DataFrame, want: pd.DataFrame, keys, rtol=1e-9,
             ok = np.isclose(gv, wv, rtol=rtol, atol=atol) | np.isnan(gv)
             assert ok.all(), (c, got[~ok].head(), want[~ok].head())
         else:
+            if pd.api.types.is_datetime64_any_dtype(g) or pd.api.types.is_datetime64_any_dtype(w):
+                g, w = pd.to_datetime(g), pd.to_datetime(w)
             gs = g.astype(object).where(g.notna(), None).tolist()
             ws = w.astype(object).where(w.notna(), None).tolist()
             assert gs == ws, c
