@@ -6,10 +6,10 @@ checkpoint below the shared folder, so it can be stopped at any point and
 restarted without losing or repeating a line.
 
 * ``start_invoice_ingest``: validation splits each batch; invalid lines are
-  appended to a quarantine table and valid lines pass a per-line state that
-  lets only the first copy through (the earliest ``ingested_at`` of its batch;
-  later batches only bring later copies when lines land in ``ingested_at``
-  order).  Both sinks are file sinks, which commit each batch exactly once.
+  appended to a quarantine table (a file sink, committed once per batch) and
+  valid lines pass a per-line streaming aggregation that lets only the first
+  copy through, with the earliest ``ingested_at`` of its batch (later batches
+  only bring later copies when lines land in ``ingested_at`` order).
 * ``start_rfm``: a streaming aggregation per (customer, invoice) in update
   mode; each batch upserts the changed invoices and then the customers they
   belong to, both tables partitioned by a hash bucket of the customer.
@@ -26,11 +26,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from kestrel.functions.columns import elapsed_days, line_amount, not_contains, ts_literal
-from kestrel.functions.stream_state import first_sighting
 from kestrel.plans.ingest import rejection_reason
 from kestrel.plans.retail import drop_cancelled, drop_incomplete
 from kestrel.plans.rfm import DEFAULT_AS_OF
@@ -59,22 +57,39 @@ def _start(writer, checkpoint: str, trigger: str) -> StreamingQuery:
 
 def start_invoice_ingest(spark: SparkSession, source: str, out_dir: str, files_per_batch: int = 1,
                          trigger: str = "availableNow") -> list[StreamingQuery]:
-    """Start the quarantine and clean-table queries; returns both handles."""
+    """Start the quarantine and clean-table queries; returns both handles.
+
+    The clean query aggregates per line (all columns but ``ingested_at``) in
+    the state store: the earliest ``ingested_at`` and the timestamps of the
+    first and latest micro-batch that held the line (``current_timestamp`` is
+    fixed per micro-batch, also when a batch is replayed).  A line is new in a
+    batch exactly when both timestamps are this batch's; only those lines are
+    written, into the batch's own partition, so a replayed batch overwrites
+    its own output instead of adding to it.
+    """
     lines = file_stream(spark, source, INVOICE_LINES, files_per_batch).withColumn("reason", rejection_reason())
     bad = lines.where(F.col("reason").isNotNull())
-    good = lines.where(F.col("reason").isNull()).drop("reason")
-    first = good.groupBy(*LINE_KEY).applyInPandasWithState(
-        first_sighting, outputStructType=INVOICE_LINES, stateStructType="seen boolean",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+    good = (lines.where(F.col("reason").isNull()).drop("reason")
+                 .withColumn("_batch_ts", F.current_timestamp()))
+    per_line = good.groupBy(*LINE_KEY).agg(
+        F.min("ingested_at").alias("ingested_at"),
+        F.min("_batch_ts").alias("_first_batch"),
+        F.max("_batch_ts").alias("_this_batch"))
+    clean_path = f"{out_dir}/clean"
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("_first_batch") == F.col("_this_batch")).select(*INVOICE_LINES.fieldNames())
+        new.write.mode("overwrite").parquet(f"{clean_path}/_batch={batch_id}")
+
     q_bad = _start(bad.writeStream.format("parquet").option("path", f"{out_dir}/quarantine").outputMode("append"),
                    f"{out_dir}/_checkpoints/quarantine", trigger)
-    q_good = _start(first.writeStream.format("parquet").option("path", f"{out_dir}/clean").outputMode("append"),
+    q_good = _start(per_line.writeStream.outputMode("update").foreachBatch(append_new),
                     f"{out_dir}/_checkpoints/clean", trigger)
     return [q_bad, q_good]
 
 
 def ingest_clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The clean lines committed so far (the file sink's log hides partial batches)."""
+    """The clean lines written so far, one partition per micro-batch."""
     return spark.read.schema(INVOICE_LINES).parquet(f"{out_dir}/clean").select(*INVOICE_LINES.fieldNames())
 
 
