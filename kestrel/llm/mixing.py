@@ -140,9 +140,17 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     plan = (mix_sources(docs, **options).where(F.size("pieces") > 0).dropDuplicates(["doc_id", "text_hash"])
             .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "pieces"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    pieces = (docs.join(plan, same).withColumn("_words", F.regexp_extract_all("text", F.lit(f"({WORD})")))
-              .select("*", F.inline("pieces"))
-              .withColumn("text", F.array_join(F.slice("_words", (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int")), " ")))
+
+    def start():
+        def cut(text: str, pieces: list[dict]) -> list[dict]:
+            words = text.encode().split()
+            return [{"place": p["place"], "shard": p["shard"], "first_word": p["first_word"],
+                     "text": b" ".join(words[p["first_word"]:p["first_word"] + p["n_words"]]).decode()} for p in pieces]
+        return lambda batch: [list(map(cut, batch.column("text").to_pylist(), batch.column("pieces").to_pylist()))]
+    parts = T.ArrayType(T.StructType([T.StructField("place", T.LongType()), T.StructField("shard", T.LongType()),
+                                      T.StructField("first_word", T.LongType()), T.StructField("text", T.StringType())]))
+    others = [c for c in order if c != "text"]
+    pieces = with_computed(docs.join(plan, same), {"_parts": parts}, start, others, rows=200).select(*others, F.inline("_parts"))
     if "n_chars" in order:
         pieces = pieces.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return (pieces.select(*order, "shard", "place", "first_word").repartition("shard")
