@@ -26,7 +26,8 @@ from kestrel.sources.io import store_table
 from kestrel.sources.tables import read_table
 
 SEP = "\u0001"
-MAX_LISTED_ITEMSETS = 10 ** 9
+#: The country with most baskets.  A support of 1% among a handful of baskets would admit every subset of each.
+MAIN_COUNTRY = "Netherlands"
 
 
 def baskets_from_lines(lines: DataFrame) -> DataFrame:
@@ -42,22 +43,6 @@ def country_lines(spark: SparkSession, data_dir: str, country: str) -> DataFrame
     return valid_sales(read_table(spark, data_dir, "invoice_lines")).where(F.col("country") == country)
 
 
-def _check_size(baskets: DataFrame, n_baskets: int, min_count: int, max_len: int | None) -> None:
-    """Refuse requests whose output cannot be listed: at a minimum count of one basket
-    every subset of the largest basket is frequent."""
-    if min_count > 1:
-        return
-    largest = baskets.agg(F.max(F.size("items"))).first()[0] or 0
-    if max_len is None:
-        count = 2.0 ** largest - 1
-    else:
-        count = sum(math.comb(largest, j) for j in range(1, min(max_len, largest) + 1))
-    if count > MAX_LISTED_ITEMSETS:
-        raise ValueError(
-            f"min_support admits itemsets found in a single basket out of {n_baskets}; the largest basket "
-            f"alone has {largest} items and so about {count:.3g} frequent itemsets. Raise min_support.")
-
-
 def frequent_itemsets_of(baskets: DataFrame, min_support: float, max_len: int | None = None) -> DataFrame:
     """Itemsets with support >= min_support (count / baskets, in double precision).
 
@@ -70,7 +55,6 @@ def frequent_itemsets_of(baskets: DataFrame, min_support: float, max_len: int |
     if n == 0:
         return baskets.sparkSession.createDataFrame([], "itemset array<string>, n_items int, count bigint, support double")
     min_count = max(1, math.ceil(min_support * n - 1e-9))
-    _check_size(baskets, n, min_count, max_len)
     threshold = max(0.0, (min_count - 0.5) / n)
     if max_len is None:
         model = FPGrowth(itemsCol="items", minSupport=threshold, minConfidence=1.0).fit(baskets)
@@ -119,19 +103,22 @@ def baskets(spark: SparkSession, data_dir: str, country: str = "France") -> Data
     return baskets_from_lines(country_lines(spark, data_dir, country))
 
 
-def frequent_itemsets(spark: SparkSession, data_dir: str, country: str = "France",
+def frequent_itemsets(spark: SparkSession, data_dir: str, country: str = MAIN_COUNTRY,
                       min_support: float = 0.01) -> DataFrame:
-    """All itemsets bought together in at least ``min_support`` of one country's baskets."""
+    """All itemsets bought together in at least ``min_support`` of one country's baskets.
+
+    There is no cap on size: with few baskets the result can be very large, so raise ``min_support`` there.
+    """
     return frequent_itemsets_of(baskets(spark, data_dir, country), min_support)
 
 
-def association_rules(spark: SparkSession, data_dir: str, country: str = "France",
+def association_rules(spark: SparkSession, data_dir: str, country: str = MAIN_COUNTRY,
                       min_support: float = 0.01) -> DataFrame:
     """Association rules of one country's baskets with their metrics."""
     return rules_from_itemsets(frequent_itemsets(spark, data_dir, country, min_support))
 
 
-def strong_rules(spark: SparkSession, data_dir: str, country: str = "France", min_support: float = 0.01,
+def strong_rules(spark: SparkSession, data_dir: str, country: str = MAIN_COUNTRY, min_support: float = 0.01,
                  min_sup: float = 0.05, min_conf: float = 0.1, min_lift: float = 5.0) -> DataFrame:
     """Rules passing support, confidence and lift thresholds, ranked by confidence."""
     rules = association_rules(spark, data_dir, country, min_support).where(
@@ -142,7 +129,7 @@ def strong_rules(spark: SparkSession, data_dir: str, country: str = "France", mi
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
-def rule_recommend(spark: SparkSession, data_dir: str, country: str = "France", min_support: float = 0.01,
+def rule_recommend(spark: SparkSession, data_dir: str, country: str = MAIN_COUNTRY, min_support: float = 0.01,
                    rec_count: int = 1) -> DataFrame:
     """For every product in some antecedent: the smallest consequent code of its best rules by lift."""
     rules = association_rules(spark, data_dir, country, min_support)

@@ -105,15 +105,19 @@ def cosine_similarity(spark: SparkSession, data_dir: str, k: int = 10, block_siz
     return store_table(table, out_dir or run_dir(spark, "cosine_similarity"))
 
 
-def content_recommend(spark: SparkSession, data_dir: str, title: str = "Sherlock Holmes",
+def content_recommend(spark: SparkSession, data_dir: str, title: str | None = None,
                       n: int = 10) -> DataFrame:
     """The ``n`` films whose overviews are most similar to the film called ``title``.
 
-    The query film is the one with that exact title and the largest movie_id.
+    The query film is the one with that exact title and the largest movie_id.  By default the
+    title is that of the film with most votes among those with an overview.
     Its vector holds the terms of a single overview, so it is broadcast; every
     other film is scored by one join on term and one aggregation.
     """
     films = read_table(spark, data_dir, "films")
+    if title is None:
+        first = films.where(F.length("overview") > 0).orderBy(F.col("vote_count").desc_nulls_last(), "movie_id").first()
+        title = first["title"] if first else ""
     weights = materialize(tfidf_of(films, "movie_id", "overview"))
     query_id = films.where(F.col("title") == F.lit(title)).agg(F.max("movie_id").alias("_qid"))
     query = (weights.join(query_id, F.col("movie_id") == F.col("_qid"))

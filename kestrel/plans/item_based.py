@@ -59,14 +59,18 @@ def correlated_titles(table: DataFrame, title: str, min_overlap: int = 2, n: int
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "title", "corr", "n_users")
 
 
-def item_recommend(spark: SparkSession, data_dir: str, title: str = "Matrix, The (1999)",
-                   min_overlap: int = 2, min_count: int = 1000) -> DataFrame:
-    """Ten popular titles whose user ratings correlate most with ``title``'s."""
+def item_recommend(spark: SparkSession, data_dir: str, title: str | None = None,
+                   min_overlap: int = 2, min_count: int = 50) -> DataFrame:
+    """Ten popular titles whose user ratings correlate most with ``title``'s (by default the most rated title's)."""
+    if title is None:
+        most = popular_titles(read_table(spark, data_dir, "films"), read_table(spark, data_dir, "film_ratings"), min_count)
+        first = most.orderBy(F.col("n_ratings").desc(), "title").first()
+        title = first["title"] if first else ""
     table = materialize(user_item_ratings(spark, data_dir, min_count))
     return correlated_titles(table, title, min_overlap)
 
 
-def title_search(spark: SparkSession, data_dir: str, keyword: str = "Sherlock", min_count: int = 1000) -> DataFrame:
+def title_search(spark: SparkSession, data_dir: str, keyword: str = "The", min_count: int = 50) -> DataFrame:
     """Popular titles containing ``keyword`` as a literal, case-sensitive substring."""
     films = read_table(spark, data_dir, "films")
     kept = popular_titles(films, read_table(spark, data_dir, "film_ratings"), min_count)

@@ -5,35 +5,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import elapsed_days, line_amount, sum_money, ts_literal
 from kestrel.operators.ordering import bin_by_edges, materialize, quantile_bins, with_position
 from kestrel.plans.retail import drop_cancelled, drop_incomplete
+from kestrel.session import run_dir
 from kestrel.sources.io import path_exists, write_csv
 from kestrel.sources.tables import read_table
 
 DEFAULT_AS_OF = "2023-12-11 00:00:00"
 QUINTILES = [0.2, 0.4, 0.6, 0.8]
 
-# Segment of each (recency score, frequency score) cell, as regex patterns over
-# the two-digit code: first digit R, second digit F.
-SEGMENT_PATTERNS = [
-    (r"[1-2][1-2]", "hibernating"),
-    (r"[1-2][3-4]", "at_risk"),
-    (r"[1-2]5", "cant_loose"),
-    (r"3[1-2]", "about_to_sleep"),
-    (r"33", "need_attention"),
-    (r"[3-4][4-5]", "loyal_customers"),
-    (r"41", "promising"),
-    (r"51", "new_customers"),
-    (r"[4-5][2-3]", "potential_loyalists"),
-    (r"5[4-5]", "champions"),
-]
-
-SEGMENTS = [name for _, name in SEGMENT_PATTERNS]
-
 
 def rfm_metrics_from_lines(lines: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per customer: days since the latest invoice, distinct invoices, total spend (> 0 only).
@@ -77,17 +61,19 @@ def rfm_scores_from_metrics(metrics: DataFrame) -> DataFrame:
                       "recency_score", "frequency_score", "monetary_score", "rfm_score")
 
 
-def segment_of(code) -> F.Column:
-    """Segment name for a two-digit R/F code, from the pattern table."""
-    expr = F.lit(None).cast("string")
-    for pattern, name in reversed(SEGMENT_PATTERNS):
-        expr = F.when(code.rlike(f"^{pattern}$"), F.lit(name)).otherwise(expr)
-    return expr
+def segment_of(recency: Column, frequency: Column) -> Column:
+    """Segment name of a customer with these two quintile scores (5 is best)."""
+    lapsed = F.when(frequency <= 2, "hibernating").when(frequency <= 4, "at_risk").otherwise("cant_loose")
+    cooling = F.when(frequency <= 2, "about_to_sleep").when(frequency == 3, "need_attention").otherwise("loyal_customers")
+    first_buy = F.when(recency == 5, "new_customers").otherwise("promising")
+    regular = F.when(recency == 5, "champions").otherwise("loyal_customers")
+    active = F.when(frequency == 1, first_buy).when(frequency <= 3, "potential_loyalists").otherwise(regular)
+    return F.when(recency <= 2, lapsed).when(recency == 3, cooling).when(recency >= 4, active)
 
 
 def rfm_segments_from_lines(lines: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     scores = rfm_scores_from_metrics(rfm_metrics_from_lines(lines, as_of))
-    return scores.withColumn("segment", segment_of(F.col("rfm_score")))
+    return scores.withColumn("segment", segment_of(F.col("recency_score"), F.col("frequency_score")))
 
 
 def rfm_metrics(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -123,25 +109,34 @@ def segment_profile(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
 
 def segment_members(spark: SparkSession, data_dir: str, segments: Sequence[str] = ("new_customers",),
                     as_of: str = DEFAULT_AS_OF, csv_dir: str | None = None) -> DataFrame:
-    """Customer ids of the chosen segments; with ``csv_dir``, one CSV file per segment.
+    """Customer ids of the chosen segments, also written as one CSV file per segment.
 
-    The export is a single partitioned write (one folder per listed segment);
+    The files go to ``csv_dir``, by default a new folder below the session's shared one.  The export is a single partitioned write (one folder per listed segment);
     a listed segment without customers still gets an empty file with its header.
     """
     wanted = list(segments)
     members = (rfm_segments(spark, data_dir, as_of)
                .where(F.col("segment").isin(wanted))
                .select("segment", "customer_id"))
-    if csv_dir:
-        (members.repartition("segment").write.mode("overwrite").partitionBy("segment")
-                .option("header", True).csv(csv_dir))
-        for seg in wanted:
-            folder = f"{csv_dir}/segment={seg}"
-            if not path_exists(spark, folder):
-                write_csv(spark.createDataFrame([], "customer_id bigint"), folder, single_file=True)
+    members = materialize(members)
+    csv_dir = csv_dir or run_dir(spark, "segment_members")
+    (members.repartition("segment").write.mode("overwrite").partitionBy("segment")
+            .option("header", True).csv(csv_dir))
+    for seg in wanted:
+        folder = f"{csv_dir}/segment={seg}"
+        if not path_exists(spark, folder):
+            write_csv(spark.createDataFrame([], "customer_id bigint"), folder, single_file=True)
     return members
 
 
+def score_cell_members(spark: SparkSession, data_dir: str, cells: Sequence[str] = ("55",),
+                       as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The customers in the given cells of the recency-frequency grid, such as '55' for the best, with their metrics."""
+    scores = rfm_scores(spark, data_dir, as_of)
+    return (scores.where(F.col("rfm_score").isin(list(cells)))
+            .select("rfm_score", "customer_id", "recency", "frequency", "monetary"))
+
+
 RFM_METRICS_SQL = """
 WITH c AS (
   SELECT * FROM invoice_lines

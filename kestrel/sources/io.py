@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
@@ -18,6 +19,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+#: What a quoted empty field reads as at first, so that it is not taken for a null.
+QUOTED_EMPTY = "\u0000empty"
+
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as CSV with a header, quoting and escaping text.
@@ -32,7 +36,10 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by ``write_csv`` under a declared schema (no type inference)."""
-    return spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").schema(schema).csv(path)
+    rows = (spark.read.options(**CSV_OPTIONS).option("emptyValue", QUOTED_EMPTY).option("mode", "FAILFAST")
+            .schema(schema).csv(path))
+    texts = [f.name for f in schema if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({c: F.when(F.col(c) == QUOTED_EMPTY, "").otherwise(F.col(c)) for c in texts})
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -13,8 +13,8 @@ restarted without losing or repeating a line.
 * ``start_rfm``: a streaming aggregation per (customer, invoice) in update
   mode; each batch upserts the changed invoices and then the customers they
   belong to, both tables partitioned by a hash bucket of the customer.
-* ``start_daily_sales``: a watermark on ``invoice_date`` accepts lines up to
-  ``lateness`` late; an aggregation per (day, country, invoice) feeds
+* ``start_daily_sales``: without a watermark, so that no line is too late, an
+  aggregation per (day, country, invoice) feeds
   month-partitioned tables of invoices and of (day, country) totals; a batch
   rewrites only the months it touches.
 * ``start_experiment_counts``: observations are de-duplicated on ``obs_id``
@@ -133,22 +133,20 @@ def rfm_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # -- daily sales ------------------------------------------------------------------
 
-def start_daily_sales(spark: SparkSession, source: str, out_dir: str, lateness: str = "30 days",
+def start_daily_sales(spark: SparkSession, source: str, out_dir: str,
                       files_per_batch: int = 1, trigger: str = "availableNow") -> StreamingQuery:
-    """Daily revenue, invoices and lines per country, accepting lines up to ``lateness`` late."""
+    """Daily revenue, invoices and lines per country, counting every line however late it arrives.
+
+    Sums per invoice stay in the state store, since any invoice may still get a line.
+    """
     lines = file_stream(spark, source, INVOICE_LINES, files_per_batch).where(not_contains(F.col("invoice"), "C"))
-    # Watermarks need TIMESTAMP; the cast reads the zone-less value in the session
-    # zone, and the day is taken back in the same zone, so calendar days are kept.
-    per_invoice = (lines.withColumn("_event", F.col("invoice_date").cast("timestamp"))
-                        .withWatermark("_event", lateness)
-                        .groupBy(F.window("_event", "1 day"), "country", "invoice")
+    per_invoice = (lines.groupBy(F.to_date("invoice_date").alias("day"), "country", "invoice")
                         .agg(F.sum(line_amount(F.col("quantity"), F.col("price"))).alias("revenue"),
                              F.count(F.lit(1)).alias("n_lines")))
     invoices_path, days_path = f"{out_dir}/invoices", f"{out_dir}/days"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        day = F.to_date(F.col("window.start"))
-        changed = batch.select(F.trunc(day, "month").alias("month"), day.alias("day"), "country", "invoice",
+        changed = batch.select(F.trunc("day", "month").alias("month"), "day", "country", "invoice",
                                "revenue", "n_lines")
         upsert_partitions(changed, invoices_path, ["day", "country", "invoice"], "month")
         touched = changed.select("month", "day").distinct()

@@ -65,10 +65,8 @@ def test_threshold_exactly_met_is_kept(spark):
     assert ("E",) in {tuple(r["itemset"]) for r in got}
 
 
-def test_unlistable_request_is_refused(spark):
+def test_length_cap_bounds_wide_baskets(spark):
     wide = spark.createDataFrame([("1", [f"i{j:02d}" for j in range(40)])], "invoice string, items array<string>")
-    with pytest.raises(ValueError, match="Raise min_support"):
-        baskets.frequent_itemsets_of(wide, 0.5)
     assert baskets.frequent_itemsets_of(wide, 0.5, max_len=2).count() == 40 + 40 * 39 // 2
 
 

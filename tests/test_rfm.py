@@ -30,13 +30,32 @@ def test_rfm_scores_follow_pandas_quantiles(spark, mid_dir):
     assert (got["rfm_score"] == got["recency_score"].astype(str) + got["frequency_score"].astype(str)).all()
 
 
-def test_segment_grid_covers_every_cell():
-    grid = {f"{r}{f}" for r in range(1, 6) for f in range(1, 6)}
-    import re
-    for code in grid:
-        hits = [name for pat, name in rfm.SEGMENT_PATTERNS if re.fullmatch(pat, code)]
-        assert len(hits) == 1, (code, hits)
-    assert re.fullmatch(dict((n, p) for p, n in rfm.SEGMENT_PATTERNS)["cant_loose"], "15")
+def test_segment_of_every_score_cell(spark):
+    # one line per recency score from 1 to 5, one name per frequency score from 1 to 5
+    want = [["hibernating", "hibernating", "at_risk", "at_risk", "cant_loose"],
+            ["hibernating", "hibernating", "at_risk", "at_risk", "cant_loose"],
+            ["about_to_sleep", "about_to_sleep", "need_attention", "loyal_customers", "loyal_customers"],
+            ["promising", "potential_loyalists", "potential_loyalists", "loyal_customers", "loyal_customers"],
+            ["new_customers", "potential_loyalists", "potential_loyalists", "champions", "champions"]]
+    cells = spark.createDataFrame([(r, f) for r in range(1, 6) for f in range(1, 6)], "r int, f int")
+    for row in cells.select("r", "f", rfm.segment_of(cells.r, cells.f).alias("s")).collect():
+        assert row.s == want[row.r - 1][row.f - 1]
+
+
+def test_segment_members_are_exported(spark, small_dir, out_dir):
+    got = rfm.segment_members(spark, small_dir, ["champions", "no_such_segment"], csv_dir=out_dir + "/m")
+    back = spark.read.csv(out_dir + "/m/segment=champions", header=True)
+    assert sorted(int(r.customer_id) for r in back.collect()) == sorted(r.customer_id for r in got.collect())
+    assert spark.read.csv(out_dir + "/m/segment=no_such_segment", header=True).count() == 0
+
+
+def test_score_cells_hold_every_customer_once(spark, small_dir):
+    cells = [f"{r}{f}" for r in range(1, 6) for f in range(1, 6)]
+    scores = rfm.rfm_scores(spark, small_dir).toPandas()
+    got = rfm.score_cell_members(spark, small_dir, cells).toPandas()
+    assert sorted(got.customer_id) == sorted(scores.customer_id)
+    best = rfm.score_cell_members(spark, small_dir, ["55", "55", "99"]).toPandas()
+    assert sorted(best.customer_id) == sorted(scores[scores.rfm_score == "55"].customer_id)
 
 
 def test_segments_and_profile_laws(spark, mid_dir, out_dir):
