@@ -85,7 +85,7 @@ def format_windows(turns: DataFrame, budget: int = 2048, history: int = 512) ->
         F.sort_array(F.collect_list(F.when(~F.col("new"), turn))).alias("before")).where(F.size("fresh") > 0)
     total = lambda xs: F.aggregate(xs, F.lit(0).cast("long"), lambda a, x: a + x["cost"])
     spare = budget - F.coalesce("system.cost", F.lit(0)) - total(F.col("fresh"))
-    since = F.col("fresh")[0]["start"] - F.least("reach", spare)
+    since = F.get("fresh", F.lit(0))["start"] - F.least("reach", spare)
     nothing = F.array().cast("array<struct<start:bigint,cost:bigint,role:string,text:string>>")
     shown = F.when(F.col("system").isNotNull() & (F.col("window") > 0), F.array("system")).otherwise(nothing)
     windows = windows.withColumn("again", F.concat(shown, F.filter("before", lambda x: x["start"] >= since)))
