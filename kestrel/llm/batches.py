@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -34,3 +35,13 @@ def with_computed(df: DataFrame, added: dict[str, T.DataType], start: Callable[[
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *new], names=[*kept, *added])
 
     return df.mapInArrow(run, schema)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files that no table in use needs any more.
+
+    Its cleaner goes by the JVM's garbage collection, which a job of many rounds may not
+    see for half an hour while the files of all rounds pile up.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

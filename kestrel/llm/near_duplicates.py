@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.llm.batches import with_computed
+from kestrel.llm.batches import release_shuffles, with_computed
 from kestrel.llm.words import mix, rolling_hashes, word_chunks
 from kestrel.operators.ordering import materialize
 from kestrel.sources.tables import read_table
@@ -168,6 +168,7 @@ def link_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     shingles = _sets(docs, members.select("node").distinct())
     tried = found = None
     while True:
+        release_shuffles(docs.sparkSession)
         stars = materialize(_stars(members))
         smaller, larger = F.least("n", "centre.n"), F.greatest("n", "centre.n")
         pairs = (stars.where((F.col("turn") > F.col("centre.turn")) & (F.col("component") != F.col("centre.component"))

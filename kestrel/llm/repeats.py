@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.llm.batches import with_computed
+from kestrel.llm.batches import release_shuffles, with_computed
 from kestrel.llm.words import mix, rolling_hashes, word_chunks
 from kestrel.operators.ordering import materialize
 from kestrel.sources.tables import read_table
@@ -191,6 +191,7 @@ def repeated_windows(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
                          "holders": pa.array([h.tolist() for h in found], pa.list_(pa.int64()))})
     searched = materialize(filled.withColumn("shard", F.pmod(F.xxhash64("name"), F.lit(shards))).groupBy("shard")
                            .applyInArrow(search, "digest long, name long, holders array<long>"))
+    release_shuffles(docs.sparkSession)
     held = F.filter(F.transform("holders", lambda h, i: F.when(h < F.col("doc_id"), F.col("start") + i)), lambda x: x.isNotNull())
     return (runs.join(searched, ["name", "digest"]).select("doc_id", held.alias("windows")).where(F.size("windows") > 0)
             .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("windows"))).alias("windows")))
