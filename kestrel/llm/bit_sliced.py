@@ -98,7 +98,7 @@ def search_inner_product(rows: DataFrame, queries: DataFrame, k: int) -> DataFra
     """
     across, down = n_blocks(rows, ROWS_PER_BLOCK), n_blocks(queries, QUERIES_PER_BLOCK)
     spread = lambda df, own, n, other, m: df.withColumns({
-        own: F.pmod(F.xxhash64("vec_id"), F.lit(n)), other: F.explode(F.sequence(F.lit(0), F.lit(m - 1)))})
+        own: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int"), other: F.explode(F.sequence(F.lit(0), F.lit(m - 1)))})
 
     def meet(block: pa.Table, asked: pa.Table) -> pa.Table:
         out: list[list] = [[], [], []]

@@ -153,7 +153,9 @@ def test_chat_windows_read_back_whole(spark):
         assert (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) == (len(own), digest(said), len(learned), digest(learned))
 
 
-def test_searches_against_brute_force(spark):
+def test_searches_against_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(bit_sliced, "ROWS_PER_BLOCK", 130)
+    monkeypatch.setattr(bit_sliced, "QUERIES_PER_BLOCK", 9)
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(600, 12)).round(2)
     vectors[100:200] = vectors[100]                       # ties
