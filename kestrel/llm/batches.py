@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from kestrel.session import run_dir
+
 Compute = Callable[[pa.RecordBatch], list]
 
 
@@ -45,3 +47,27 @@ def release_shuffles(spark: SparkSession) -> None:
     """
     gc.collect()
     spark.sparkContext._jvm.System.gc()
+
+
+class StoredTables:
+    """Intermediate tables of one run: compressed, shared by all executors, and dropped when told.
+
+    Unlike a checkpoint, a stored table tells the optimizer its size, so joins with a small
+    one are broadcast.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.folder, self.made = spark, run_dir(spark, job), 0
+
+    def store(self, df: DataFrame) -> DataFrame:
+        path = f"{self.folder}/{self.made}"
+        self.made += 1
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop_between(self, first: int, end: int) -> None:
+        """Delete the tables that were stored as number ``first`` up to ``end``."""
+        jvm = self.spark.sparkContext._jvm
+        for i in range(first, end):
+            path = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{i}")
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -16,15 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.llm.batches import release_shuffles, with_computed
+from kestrel.llm.batches import StoredTables, release_shuffles, with_computed
 from kestrel.llm.words import mix, rolling_hashes, word_chunks
-from kestrel.operators.ordering import materialize
 from kestrel.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 #: Pairs at 0.85 miss all 24 bands of 6 bins once in 80,000 times.
 BANDS, BAND_BINS = 24, 6
 BINS = BANDS * BAND_BINS
+#: Centres that a bucket tries at once after its first.
+CENTRES = 4
+#: Up to so many pairs (16 bytes each), their documents' sets are picked before any is moved.
+BROADCAST_PAIRS = 200_000
 #: Row i is the order in which empty bin i looks for a full one.
 _BORROW = np.argsort(np.random.default_rng(7).random((BINS, BINS)), axis=1)
 _BAND_SALT = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
@@ -80,34 +83,52 @@ def _sketches(docs: DataFrame) -> DataFrame:
     return with_computed(docs.select("doc_id", "text"), added, start, ["doc_id"])
 
 
+def _packed(shingles: np.ndarray) -> bytes:
+    """The upper 40 bits of each sorted hash: enough to tell the shingles of two texts apart."""
+    return (shingles >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    wide = np.zeros((len(packed) // 5, 8), dtype=np.uint8)
+    wide[:, :5] = np.frombuffer(packed, np.uint8).reshape(-1, 5)
+    return wide.view(np.uint64)[:, 0]
+
+
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The shingle sets (node, shingles) of the documents in ``wanted(node)``, stored."""
+    """The shingle sets (node, shingles) of the documents in ``wanted(node)``."""
     def start():
-        return lambda batch: [[s.tobytes() for s in shingle_sets(batch.column("text"))]]
+        return lambda batch: [[_packed(s) for s in shingle_sets(batch.column("text"))]]
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(wanted, "node")
-    return materialize(with_computed(texts, {"shingles": T.BinaryType()}, start, ["node"]))
+    return with_computed(texts, {"shingles": T.BinaryType()}, start, ["node"])
 
 
 def _confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The ``pairs(a, b)`` whose sets share at least ``percent`` of their union."""
     def start():
         def alike(a: bytes, b: bytes) -> bool:
-            x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+            x, y = _unpacked(a), _unpacked(b)
             at = np.searchsorted(x, y)
             both = int((x[np.minimum(at, len(x) - 1)] == y).sum())
             return 100 * both >= percent * (len(x) + len(y) - both)
         return lambda batch: [[alike(x, y) for x, y in zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist())]]
-    joined = (pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
-              .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a"))
+    few = pairs.count() <= BROADCAST_PAIRS
+
+    def side(name: str) -> DataFrame:
+        wanted = pairs.select(F.col(name).alias("node")).distinct()
+        needed = sets.join(F.broadcast(wanted), "node", "left_semi") if few else sets
+        return needed.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
+    joined = pairs.join(side("b"), "b").join(side("a"), "a")
     return with_computed(joined, {"alike": T.BooleanType()}, start, ["a", "b"], rows=256).where("alike").select("a", "b")
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, tables: StoredTables | None = None) -> DataFrame:
     """(node, component) for every node of ``links(a, b)``; the component is its smallest node.
 
     Links are re-hung on the smallest neighbour, alternately from all larger and from all
     smaller ones, until each component is a star; long chains take a logarithm of their length.
     """
+    tables = tables or StoredTables(links.sparkSession, "components")
+
     def hang(edges: DataFrame, larger: bool) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger else edges
         low = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
@@ -118,10 +139,10 @@ def components(links: DataFrame) -> DataFrame:
             moved = moved.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(low.select("a", F.col("low").alias("b")))
         return moved.where("a <> b").distinct()
 
-    edges = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
+    edges = tables.store(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
     mark = None
     while True:
-        edges = materialize(hang(hang(edges, larger=True), larger=False))
+        edges = tables.store(hang(hang(edges, larger=True), larger=False))
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == mark:
             break
@@ -130,16 +151,20 @@ def components(links: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
 
-def _stars(members: DataFrame) -> DataFrame:
-    """The next star of every bucket of ``members(bucket, node, n, turn, component, done)``.
+def _stars(members: DataFrame, centres: int) -> DataFrame:
+    """The next stars of every bucket of ``members(bucket, node, n, turn, component, done)``.
 
-    Nodes take turns as centre in an order that differs by bucket, so a node meets other
-    centres in each of its buckets.  ``done`` is the turn of the bucket's last centre.
+    Nodes take turns as centre, ``centres`` of them at a time: each comes from another class of
+    nodes, in the order of ``turn``.  ``done`` holds the turn of the last centre of every class.
     """
-    centre = members.groupBy("bucket").agg(
-        F.min(F.when(F.col("turn") > F.col("done"), F.struct("turn", "node", "n", "component"))).alias("centre"),
-        F.min("component").alias("low"), F.max("component").alias("high"))
-    return members.join(centre.where("low < high AND centre IS NOT NULL").drop("low", "high"), "bucket")
+    following = [F.min(F.when((F.pmod("turn", F.lit(centres)) == i) & (F.col("turn") > F.col("done")[i]),
+                              F.struct("turn", "node", "n", "component"))) for i in range(centres)]
+    chosen = members.groupBy("bucket").agg(
+        F.array(*following).alias("centres"), F.min("component").alias("low"), F.max("component").alias("high"))
+    chosen = (chosen.where("low < high AND exists(centres, c -> c IS NOT NULL)")
+              .select("bucket", F.array_compact("centres").alias("centres"),
+                      F.transform("centres", lambda c: F.coalesce(c["turn"], F.lit((1 << 63) - 1))).alias("done")))
+    return members.drop("done").join(chosen, "bucket")
 
 
 def link_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -149,40 +174,54 @@ def link_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     lead to) and kept (whether that is the document itself).  Two documents are linked when
     their sets share ``percent`` of their union.  Documents with equal sets are one node, so
     copies cost no pairs.  Buckets whose documents are in more than one component go on
-    proposing stars, each from a new centre, until a round over all of them confirms nothing
+    proposing stars, each from new centres, until a round over all of them confirms nothing
     new, so a centre that is unlike the rest does not hide the links between them.
 
     A null or blank text has an empty set and is linked with nothing, and so is a row without
     doc_id.  Every row comes back, repeated ones too.
     """
     docs = docs.select("doc_id", "text")
-    rows = materialize(_sketches(docs))
+    tables = StoredTables(docs.sparkSession, "near_duplicates")
+    rows = tables.store(_sketches(docs))
     known = rows.where("doc_id IS NOT NULL AND set_key IS NOT NULL")
-    sets = materialize(known.groupBy("set_key").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"),
-                                                    F.first("bands").alias("bands")))
+    sets = tables.store(known.groupBy("set_key").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"),
+                                                     F.first("bands").alias("bands")))
     buckets = sets.select("node", "n", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    members = materialize(buckets.join(shared.select("bucket"), "bucket")
-                          .withColumns({"turn": F.xxhash64("node", "bucket"), "component": F.col("node"),
-                                        "done": F.lit(-(1 << 63)).cast("long")}))
-    shingles = _sets(docs, members.select("node").distinct())
+
+    def before_all(centres: int):
+        return F.array_repeat(F.lit(-(1 << 63)).cast("long"), centres)
+    members = tables.store(buckets.join(shared.select("bucket"), "bucket")
+                           .withColumns({"turn": F.xxhash64("node"), "component": F.col("node"), "done": before_all(1)}))
+    shingles_at = tables.made
+    shingles = tables.store(_sets(docs, members.select("node").distinct()))
     tried = found = None
+    last = tables.made
     while True:
         release_shuffles(docs.sparkSession)
-        stars = materialize(_stars(members))
+        this = tables.made
+        first = tried is None
+        stars = tables.store(_stars(members, 1 if first else CENTRES))
         smaller, larger = F.least("n", "centre.n"), F.greatest("n", "centre.n")
-        pairs = (stars.where((F.col("turn") > F.col("centre.turn")) & (F.col("component") != F.col("centre.component"))
-                             & (100 * smaller >= percent * larger))
+        pairs = (stars.select("node", "n", "component", F.explode("centres").alias("centre"))
+                 .where((F.col("component") != F.col("centre.component")) & (100 * smaller >= percent * larger))
                  .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct())
-        pairs = materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
-        new = materialize(_confirmed(shingles, pairs, percent))
-        if new.isEmpty():
+        pairs = tables.store(pairs if first else pairs.join(tried, ["a", "b"], "left_anti"))
+        new = tables.store(_confirmed(shingles, pairs, percent))
+        if new.isEmpty() and not first:
+            tables.drop_between(shingles_at, shingles_at + 1)
+            tables.drop_between(this, tables.made)
             break
-        tried = pairs if tried is None else materialize(tried.unionByName(pairs))
-        found = materialize(components(new if found is None else found.toDF("a", "b").unionByName(new)))
-        members = (stars.drop("component", "done").join(found, "node", "left")
-                   .select("bucket", "node", "n", "turn", F.coalesce("component", "node").alias("component"),
-                           F.col("centre.turn").alias("done")))
+        tried = tables.store(pairs if first else tried.unionByName(pairs))
+        found = tables.store(components(new if first else found.toDF("a", "b").unionByName(new), tables))
+        # the first centres are the same in all buckets of a group, so it costs few pairs; later ones differ
+        members = tables.store(stars.drop("component", "centres").join(found, "node", "left")
+                               .select("bucket", "node", "n", (F.xxhash64("node", "bucket") if first else F.col("turn")).alias("turn"),
+                                       F.coalesce("component", "node").alias("component"),
+                                       (before_all(CENTRES) if first else F.col("done")).alias("done")))
+        tables.drop_between(last, this)
+        # what the next round reads was stored last in this one
+        last = this
     groups = sets.select("set_key", "node")
     if found is not None:
         groups = groups.join(found, "node", "left").withColumn("node", F.coalesce("component", "node"))
