@@ -125,8 +125,11 @@ def train_network(labelled: DataFrame, sample: int = SAMPLE_TEXTS) -> ByteNetwor
     """
     at = 1 + F.pmod(F.xxhash64("doc_id", F.lit("place")), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1)))
     rows = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-            .select(F.xxhash64("doc_id").alias("pick"), "lang", F.substring("text", at.cast("int"), F.lit(SAMPLE_CHARS)).alias("text"))
-            .orderBy("pick", "lang", "text").limit(sample).collect())
+            .select(F.xxhash64("doc_id").alias("pick"), "lang", F.substring("text", at.cast("int"), F.lit(SAMPLE_CHARS)).alias("text")))
+    # twice the sample lies below this hash, so that tasks do not each send a whole sample to the driver
+    share = min(1.0, 2 * sample / max(1, rows.count()))
+    highest = min((1 << 63) - 1, int(share * (1 << 64)) - (1 << 63))
+    rows = rows.where(F.col("pick") <= highest).orderBy("pick", "lang", "text").limit(sample).collect()
     if not rows:
         return None
     languages = sorted({r.lang for r in rows})
