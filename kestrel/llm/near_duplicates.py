@@ -28,6 +28,8 @@ BINS = BANDS * BAND_BINS
 CENTRES = 4
 #: Up to so many pairs (16 bytes each), their documents' sets are picked before any is moved.
 BROADCAST_PAIRS = 200_000
+#: A task takes so many links (16 bytes each), so that a few links do not keep hundreds of tasks busy.
+LINKS_PER_TASK = 100_000
 #: Row i is the order in which empty bin i looks for a full one.
 _BORROW = np.argsort(np.random.default_rng(7).random((BINS, BINS)), axis=1)
 _BAND_SALT = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
@@ -128,27 +130,31 @@ def components(links: DataFrame, tables: StoredTables | None = None) -> DataFram
     smaller ones, until each component is a star; long chains take a logarithm of their length.
     """
     tables = tables or StoredTables(links.sparkSession, "components")
+    edges = tables.store(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b"))
+    tasks = 1 + edges.count() // LINKS_PER_TASK
 
     def hang(edges: DataFrame, larger: bool) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger else edges
+        both = both.coalesce(tasks)
         low = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
         moved = both.join(low, "a")
         if larger:
             moved = moved.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         else:
             moved = moved.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(low.select("a", F.col("low").alias("b")))
-        return moved.where("a <> b").distinct()
+        return moved.where("a <> b").coalesce(tasks).distinct()
 
-    edges = tables.store(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
-    mark = None
-    while True:
+    def all_stars(edges: DataFrame) -> bool:
+        """Whether every node is either a centre or hangs on a single one."""
+        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("hangs")).unionByName(
+            edges.select(F.col("b").alias("node"), F.lit(0).alias("hangs"))).coalesce(tasks)
+        counts = ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.count("*").alias("links"))
+        return counts.agg(F.count_if((F.col("hangs") > 0) & (F.col("links") > 1))).first()[0] == 0
+
+    while not all_stars(edges):
         edges = tables.store(hang(hang(edges, larger=True), larger=False))
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == mark:
-            break
-        mark = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-        edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+        edges.select(F.col("b").alias("node"), F.col("b").alias("component")).coalesce(tasks).distinct())
 
 
 def _stars(members: DataFrame, centres: int) -> DataFrame:
