@@ -4,14 +4,18 @@ One hash per shingle places it in a bin and ranks it there, so a single pass giv
 minimum of every bin (one-permutation hashing); an empty bin borrows from the first full
 one in an order of its own (optimal densification).  Documents that agree on a band of
 bins share a bucket.  A bucket proposes a star: pairs of one centre with the others, not
-all pairs.  Every proposed pair is confirmed on the full sets.
+all pairs.  What the stars leave apart in a bucket is split by rare shingles: two sets that
+overlap enough share one among the rarest few of each, so no other pairs need comparing.
+Every proposed pair is confirmed on the full sets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,8 +28,9 @@ SHINGLE_WORDS = 5
 #: Pairs at 0.85 miss all 24 bands of 6 bins once in 80,000 times.
 BANDS, BAND_BINS = 24, 6
 BINS = BANDS * BAND_BINS
-#: Centres that a bucket tries at once after its first.
-CENTRES = 4
+#: Shingles are counted in so many slots (a power of two; 4 bytes each, sent to every task) to tell rare ones.
+#: Shared slots cost some speed on large tables, never a pair.
+COUNT_SLOTS = 1 << 20
 #: Up to so many pairs (16 bytes each), their documents' sets are picked before any is moved.
 BROADCAST_PAIRS = 200_000
 #: A task takes so many links (16 bytes each), so that a few links do not keep hundreds of tasks busy.
@@ -157,20 +162,59 @@ def components(links: DataFrame, tables: StoredTables | None = None) -> DataFram
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).coalesce(tasks).distinct())
 
 
-def _stars(members: DataFrame, centres: int) -> DataFrame:
-    """The next stars of every bucket of ``members(bucket, node, n, turn, component, done)``.
+def _similar_size(percent: int) -> Column:
+    """Whether the sizes ``n`` and ``centre.n`` allow two sets to share ``percent`` of their union."""
+    return 100 * F.least("n", "centre.n") >= percent * F.greatest("n", "centre.n")
 
-    Nodes take turns as centre, ``centres`` of them at a time: each comes from another class of
-    nodes, in the order of ``turn``.  ``done`` holds the turn of the last centre of every class.
+
+def _rarity(sets: DataFrame) -> np.ndarray:
+    """How often each slot of shingles occurs in ``sets(shingles)``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(COUNT_SLOTS, dtype=np.int64)
+        for batch in batches:
+            for packed in batch.column("shingles"):
+                np.add.at(seen, _slots(_unpacked(packed.as_py())), 1)
+        used = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], names=["slot", "times"])
+    counted = sets.select("shingles").mapInArrow(count, "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times")).toArrow()
+    times = np.zeros(COUNT_SLOTS, dtype=np.int64)
+    times[counted.column("slot").to_numpy()] = counted.column("times").to_numpy()
+    return np.minimum(times, (1 << 31) - 1).astype(np.int32)
+
+
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(COUNT_SLOTS - 1)).astype(np.int64)
+
+
+def _pairs_by_rare_shingles(sets: DataFrame, percent: int, tables: StoredTables) -> DataFrame:
+    """All pairs (a, b) of ``sets(node, component, shingles)`` from two components that can share ``percent`` of their union.
+
+    With the shingles of every set in one order, rare ones first, such a pair has its first
+    common shingle so early in both that enough others follow.
     """
-    following = [F.min(F.when((F.pmod("turn", F.lit(centres)) == i) & (F.col("turn") > F.col("done")[i]),
-                              F.struct("turn", "node", "n", "component"))) for i in range(centres)]
-    chosen = members.groupBy("bucket").agg(
-        F.array(*following).alias("centres"), F.min("component").alias("low"), F.max("component").alias("high"))
-    chosen = (chosen.where("low < high AND exists(centres, c -> c IS NOT NULL)")
-              .select("bucket", F.array_compact("centres").alias("centres"),
-                      F.transform("centres", lambda c: F.coalesce(c["turn"], F.lit((1 << 63) - 1))).alias("done")))
-    return members.drop("done").join(chosen, "bucket")
+    times = sets.sparkSession.sparkContext.broadcast(_rarity(sets))
+
+    def start():
+        def rarest(packed: bytes) -> np.ndarray:
+            shingles = _unpacked(packed)
+            n = len(shingles)
+            order = np.argsort(times.value[_slots(shingles)], kind="stable")      # ties stay in order of the hash
+            return shingles[order[:n - (percent * n + 99) // 100 + 1]].view(np.int64)
+        return lambda batch: [[len(p) // 5 for p in batch.column("shingles").to_pylist()],
+                              [rarest(p) for p in batch.column("shingles").to_pylist()]]
+    rare = with_computed(sets, {"n": T.LongType(), "rare": T.ArrayType(T.LongType())}, start, ["node", "component"])
+    placed = tables.store(rare.select("node", "component", "n", F.posexplode("rare").alias("place", "shingle")))
+    # the largest component of a shingle meets the others only, not itself
+    largest = (placed.groupBy("shingle", "component").count().groupBy("shingle")
+               .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
+               .where("components > 1").select("shingle", "main"))
+    met = tables.store(placed.join(largest, "shingle"))
+    x, y = met.where("component <> main").alias("x"), met.alias("y")
+    both = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+                   & ((F.col("y.component") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
+                   & ((100 + percent) * both >= percent * (F.col("x.n") + F.col("y.n"))))
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
 
 
 def link_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -179,9 +223,9 @@ def link_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     Returns doc_id, n_shingles (distinct shingles), component_id (smallest doc_id that links
     lead to) and kept (whether that is the document itself).  Two documents are linked when
     their sets share ``percent`` of their union.  Documents with equal sets are one node, so
-    copies cost no pairs.  Buckets whose documents are in more than one component go on
-    proposing stars, each from new centres, until a round over all of them confirms nothing
-    new, so a centre that is unlike the rest does not hide the links between them.
+    copies cost no pairs.  Documents of a bucket that its star leaves in more than one
+    component are compared wherever their rare shingles allow a link, so a centre that is
+    unlike the rest does not hide the links between them.
 
     A null or blank text has an empty set and is linked with nothing, and so is a row without
     doc_id.  Every row comes back, repeated ones too.
@@ -193,44 +237,31 @@ def link_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     sets = tables.store(known.groupBy("set_key").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"),
                                                      F.first("bands").alias("bands")))
     buckets = sets.select("node", "n", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-
-    def before_all(centres: int):
-        return F.array_repeat(F.lit(-(1 << 63)).cast("long"), centres)
-    members = tables.store(buckets.join(shared.select("bucket"), "bucket")
-                           .withColumns({"turn": F.xxhash64("node"), "component": F.col("node"), "done": before_all(1)}))
-    shingles_at = tables.made
+    shared = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("size")).where("low < high")
+    members_at = tables.made
+    members = tables.store(buckets.join(shared.select("bucket", "size"), "bucket"))
     shingles = tables.store(_sets(docs, members.select("node").distinct()))
-    tried = found = None
-    last = tables.made
-    while True:
-        release_shuffles(docs.sparkSession)
-        this = tables.made
-        first = tried is None
-        stars = tables.store(_stars(members, 1 if first else CENTRES))
-        smaller, larger = F.least("n", "centre.n"), F.greatest("n", "centre.n")
-        pairs = (stars.select("node", "n", "component", F.explode("centres").alias("centre"))
-                 .where((F.col("component") != F.col("centre.component")) & (100 * smaller >= percent * larger))
-                 .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct())
-        pairs = tables.store(pairs if first else pairs.join(tried, ["a", "b"], "left_anti"))
-        new = tables.store(_confirmed(shingles, pairs, percent))
-        if new.isEmpty() and not first:
-            tables.drop_between(shingles_at, shingles_at + 1)
-            tables.drop_between(this, tables.made)
-            break
-        tried = tables.store(pairs if first else tried.unionByName(pairs))
-        found = tables.store(components(new if first else found.toDF("a", "b").unionByName(new), tables))
-        # the first centres are the same in all buckets of a group, so it costs few pairs; later ones differ
-        members = tables.store(stars.drop("component", "centres").join(found, "node", "left")
-                               .select("bucket", "node", "n", (F.xxhash64("node", "bucket") if first else F.col("turn")).alias("turn"),
-                                       F.coalesce("component", "node").alias("component"),
-                                       (before_all(CENTRES) if first else F.col("done")).alias("done")))
-        tables.drop_between(last, this)
-        # what the next round reads was stored last in this one
-        last = this
+    release_shuffles(docs.sparkSession)
+    # who meets most others is most like the rest of its group, and the centre of most of the group's buckets
+    met = members.groupBy("node").agg(F.sum("size").alias("met"))
+    centres = members.join(met, "node").groupBy("bucket").agg(F.max_by(F.struct("node", "n"), F.struct("met", "node")).alias("centre"))
+    pairs = tables.store(members.join(centres, "bucket").where((F.col("node") != F.col("centre.node")) & _similar_size(percent))
+                         .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct())
+    links = tables.store(_confirmed(shingles, pairs, percent))
+    found, found_at = components(links, tables), tables.made - 1
+    members = members.join(found, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    split = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = members.join(split.select("bucket"), "bucket").select("node", "component").distinct()
+    release_shuffles(docs.sparkSession)
+    pairs = tables.store(_pairs_by_rare_shingles(tables.store(shingles.join(apart, "node")), percent, tables))
+    more = tables.store(_confirmed(shingles, pairs, percent))
+    if not more.isEmpty():
+        found, found_at = components(found.toDF("a", "b").unionByName(more), tables), tables.made - 1
+    # of all tables since the members', only the components' last one is still read
+    tables.drop_between(members_at, found_at)
+    tables.drop_between(found_at + 1, tables.made)
     groups = sets.select("set_key", "node")
-    if found is not None:
-        groups = groups.join(found, "node", "left").withColumn("node", F.coalesce("component", "node"))
+    groups = groups.join(found, "node", "left").withColumn("node", F.coalesce("component", "node"))
     return (rows.join(groups.select("set_key", F.col("node").alias("group")), "set_key", "left")
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "doc_id")))
             .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))

@@ -56,6 +56,19 @@ def test_near_duplicate_groups_equal_brute_force(docs):
     assert all(r.n_shingles == len(sets[r.doc_id]) and r.kept == (r.doc_id == group[r.doc_id]) for r in got)
 
 
+def test_two_copies_are_found_among_many_unlike_versions(spark):
+    rng = random.Random(1)
+    base = [f"w{i}" for i in range(400)]
+
+    def version(changes):
+        changed = set(rng.sample(range(5, 395, 6), changes))
+        return " ".join(f"x{rng.randrange(10**9)}" if i in changed else w for i, w in enumerate(base))
+    texts = [version(3 if i in (400, 700) else 9) for i in range(1000)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    gone = near_duplicates.link_near_duplicates(table).where("NOT kept").collect()
+    assert [(r.doc_id, r.component_id) for r in gone] == [(700, 400)]
+
+
 def test_long_chains_are_one_component(spark):
     chain = spark.createDataFrame([(i + 1, i) for i in range(60)] + [(100, 101)], "a long, b long")
     got = {r.node: r.component for r in near_duplicates.components(chain).collect()}
