@@ -5,7 +5,8 @@ the smallest hash).  Equal windows name the same run, so cutting texts where the
 changes and sharding the pieces by name brings all occurrences of a passage together, while
 pieces whose name occurs in one document only are never moved.  Each shard indexes its
 distinct pieces in a compressed FM-index and streams them through a backward search, which
-tells for every window the first document that holds it.
+tells for every window the first document that holds it.  A name whose pieces would not fit
+a shard, such as a line of a common licence, is split into its single windows instead.
 """
 
 from __future__ import annotations
@@ -147,6 +148,21 @@ def _named_runs(column: pa.Array, length: int) -> Iterator[tuple[np.ndarray, ...
         yield text[new] + chunk.first_row, window[new], count, name[new].view(np.int64), digest.view(np.int64)
 
 
+def _holders_by_window(filled: DataFrame, length: int) -> DataFrame:
+    """(digest, name, holders) as from ``first_holders``, for ``filled(name, digest, doc_id, words)`` of any size.
+
+    Every window is a row of its own, so no task needs all pieces of a name.
+    """
+    def start():
+        return lambda batch: [[rolling_hashes(np.frombuffer(w, np.uint64), length).view(np.int64) for w in batch.column("words").to_pylist()]]
+    hashed = with_computed(filled, {"windows": T.ArrayType(T.LongType())}, start, ["name", "digest", "doc_id"])
+    windows = materialize(hashed.select("name", "digest", "doc_id", F.posexplode("windows").alias("place", "window")))
+    first = windows.groupBy("window").agg(F.min("doc_id").alias("holder"))
+    placed = F.array_sort(F.collect_list(F.struct("place", "holder")))
+    return (windows.join(first, "window").groupBy("digest", "name").agg(placed.alias("placed"))
+            .select("digest", "name", F.col("placed.holder").alias("holders")))
+
+
 def repeated_windows(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     """(doc_id, windows): first words of the windows of each document that start in one with a smaller doc_id."""
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -164,8 +180,9 @@ def repeated_windows(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     release_shuffles(docs.sparkSession)
     words = pieces.agg(F.coalesce(F.sum(F.col("count") + length), F.lit(0))).first()[0]
     shards = 1 + words // WORDS_PER_SHARD
-
-    wanted = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count", "name", "digest")).alias("pieces"))
+    # at most one name for each shard's worth of words
+    frequent = materialize(pieces.groupBy("name").agg(F.sum(F.col("count") + length).alias("words"))
+                           .where(F.col("words") > WORDS_PER_SHARD).select("name"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -182,15 +199,22 @@ def repeated_windows(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
                                     column.append(value)
                 yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(out, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
                                                  names=["name", "digest", "doc_id", "words"])
-    filled = texts.join(wanted, "doc_id").mapInArrow(fetch, "name long, digest long, doc_id long, words binary")
+
+    def filled(pieces: DataFrame) -> DataFrame:
+        wanted = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count", "name", "digest")).alias("pieces"))
+        return texts.join(wanted, "doc_id").mapInArrow(fetch, "name long, digest long, doc_id long, words binary")
 
     def search(shard: pa.Table) -> pa.Table:
         found = first_holders([np.frombuffer(w, np.uint64) for w in shard.column("words").to_pylist()],
                               shard.column("doc_id").to_numpy(), length)
         return pa.table({"digest": shard.column("digest"), "name": shard.column("name"),
                          "holders": pa.array([h.tolist() for h in found], pa.list_(pa.int64()))})
-    searched = materialize(filled.withColumn("shard", F.pmod(F.xxhash64("name"), F.lit(shards))).groupBy("shard")
+    some = not frequent.isEmpty()
+    fitting = pieces.join(F.broadcast(frequent), "name", "left_anti") if some else pieces
+    searched = materialize(filled(fitting).withColumn("shard", F.pmod(F.xxhash64("name"), F.lit(shards))).groupBy("shard")
                            .applyInArrow(search, "digest long, name long, holders array<long>"))
+    if some:
+        searched = searched.unionByName(materialize(_holders_by_window(filled(pieces.join(F.broadcast(frequent), "name", "left_semi")), length)))
     release_shuffles(docs.sparkSession)
     held = F.filter(F.transform("holders", lambda h, i: F.when(h < F.col("doc_id"), F.col("start") + i)), lambda x: x.isNotNull())
     return (runs.join(searched, ["name", "digest"]).select("doc_id", held.alias("windows")).where(F.size("windows") > 0)

@@ -7,10 +7,12 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import tokenizers
 
 from kestrel.llm import bit_sliced, bpe, chat, mixing, near_duplicates, neighbours, repeats, secrets, url_filter
+from kestrel.llm.words import rolling_hashes, word_chunks
 
 DOCS = "doc_id long, text string, source string, score double"
 
@@ -88,6 +90,26 @@ def test_repeated_passages_equal_brute_force(docs):
         assert (r.n_words, r.n_removed, r.kept) == (len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone))
 
 
+def test_a_line_in_most_documents_does_not_fill_one_task(spark, monkeypatch):
+    rng = random.Random(2)
+    text = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    # the smallest hash makes the line name nearly every window that holds it
+    lines = [text(8) for _ in range(2000)]
+    hashes = [rolling_hashes(c.hashes[a:a + 8], 8)[0] for c in word_chunks(pa.array(lines)) for a in c.cuts[:-1]]
+    line, passage = lines[int(np.argmin(hashes))], text(60)
+    texts = [f"{text(60)} {line} {passage if i in (50, 90) else text(60)}" for i in range(300)]
+    search = repeats.first_holders
+
+    def bounded(pieces, holders, length):
+        assert sum(map(len, pieces)) <= 8000
+        return search(pieces, holders, length)
+    monkeypatch.setattr(repeats, "first_holders", bounded)
+    monkeypatch.setattr(repeats, "WORDS_PER_SHARD", 2000)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    removed = {r.doc_id: r.n_removed for r in repeats.remove_repeats(table).collect()}
+    assert removed == {i: 68 if i == 90 else 0 for i in range(300)}
+
+
 def test_tokens_equal_the_library(docs):
     table, texts = docs
     library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
