@@ -3,12 +3,13 @@
 Patterns find long tokens.  A password can be shorter and hold any character, so the
 value after a word like ``pwd`` is judged by the number of guesses that an attacker
 needs who tries common words, dates, repeats and keyboard walks before single characters.
+The words are those of the documents themselves, ranked by how many documents use them.
 """
 
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from collections.abc import Iterable
 from math import log10
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,10 @@ COMMON_WORDS = (
     "shadow", "football", "baseball", "secret", "super", "hello", "summer", "winter", "spring", "autumn", "test",
     "guest", "root", "user", "change", "changeme", "default", "example", "qwerty", "pass", "word", "temp", "demo",
     "access", "server", "database", "system", "none", "null", "true", "false", "your", "here", "the", "and", "my")
+#: So many words of the documents are sent to every task (about a megabyte), if so many documents use them.
+MOST_WORDS, LEAST_DOCUMENTS = 100_000, 3
+#: Letters of the shortest and longest word that is looked up.
+WORD_LETTERS = (3, 24)
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 DATE = re.compile(r"(?:19|20)\d\d([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])|(?:0[1-9]|[12]\d|3[01])([-/.]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d|(?:19|20)\d\d")
 REPEAT = re.compile(r"(.{1,8}?)\1+", re.S)
@@ -49,14 +54,23 @@ def _character_cost(c: str) -> float:
     return log10(26) if c.isalpha() and c.isascii() else log10(33) if c.isascii() else log10(1000)
 
 
-def guess_cost(value: str, words: tuple[str, ...] = COMMON_WORDS) -> float:
+def _ranks(words: Iterable[str]) -> dict[str, int]:
+    ranks: dict[str, int] = {}
+    for w in words:
+        ranks.setdefault(w, len(ranks) + 1)
+    return ranks
+
+
+COMMON_RANKS = _ranks(COMMON_WORDS)
+
+
+def guess_cost(value: str, ranks: dict[str, int] = COMMON_RANKS) -> float:
     """Log10 of the guesses for the cheapest way to cut ``value`` into guessable parts.
 
     A word costs its rank (and a factor two if capitals are mixed in), a date the days of
     two centuries, a repeat its unit and count, a keyboard walk its start and length, and
     any other character its class.
     """
-    ranks, longest = _ranks(words)
     low, n = value.lower(), len(value)
     if len(low) != n:                         # a few letters grow when lower-cased
         low = value
@@ -68,7 +82,7 @@ def guess_cost(value: str, words: tuple[str, ...] = COMMON_WORDS) -> float:
     best, walk = [0.0] * (n + 1), 0
     for end in range(1, n + 1):
         cost = best[end - 1] + _character_cost(value[end - 1])
-        for start in range(max(0, end - longest), end - 2):
+        for start in range(max(0, end - WORD_LETTERS[1]), end - 2):
             if rank := ranks.get(low[start:end]):
                 cost = min(cost, best[start] + log10(rank + 1) + (log10(2) if value[start:end] != low[start:end] else 0))
         walk = walk if end > 1 and low[end - 2:end] in _NEXT_KEYS else end - 1
@@ -80,12 +94,16 @@ def guess_cost(value: str, words: tuple[str, ...] = COMMON_WORDS) -> float:
     return best[n]
 
 
-@lru_cache(maxsize=8)
-def _ranks(words: tuple[str, ...]) -> tuple[dict[str, int], int]:
-    return {w: i for i, w in reversed(list(enumerate(words, 1)))}, max(map(len, words), default=0)
+def document_words(docs: DataFrame, text: str = "text") -> list[str]:
+    """The words that most documents use, most frequent first; values in a credential's place do not count."""
+    plain = F.regexp_replace(F.lower(F.col(text)), CONTEXT.pattern, " ")
+    found = F.array_distinct(F.regexp_extract_all(plain, F.lit(r"\p{L}{%d,}" % WORD_LETTERS[0]), F.lit(0)))
+    used = docs.select(F.explode(found).alias("word")).where(F.length("word") <= WORD_LETTERS[1]).groupBy("word").count()
+    top = used.where(F.col("count") >= LEAST_DOCUMENTS).orderBy(F.desc("count"), "word").limit(MOST_WORDS)
+    return top.select("word").toArrow().column("word").to_pylist()
 
 
-def secret_spans(text: str | None, words: tuple[str, ...] = COMMON_WORDS, hard: float = HARD_TO_GUESS) -> list[tuple[str, int, int]]:
+def secret_spans(text: str | None, ranks: dict[str, int] = COMMON_RANKS, hard: float = HARD_TO_GUESS) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, by start and kind; characters, end exclusive.
 
     Each pattern's matches are taken from the left without overlap.  A ``guess`` span is a
@@ -100,23 +118,28 @@ def secret_spans(text: str | None, words: tuple[str, ...] = COMMON_WORDS, hard:
         taken = list(found)
         for m in CONTEXT.finditer(text):
             start, end = m.span(1)
-            if not any(a < end and start < b for _, a, b in taken) and guess_cost(m[1], words) >= hard:
+            if not any(a < end and start < b for _, a, b in taken) and guess_cost(m[1], ranks) >= hard:
                 found.append(("guess", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
 def find_secrets(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add ``secrets``, an array of (kind, start, end), to every document; null texts have none."""
+    words = docs.sparkSession.sparkContext.broadcast(document_words(docs, text))
+
     def start():
-        return lambda batch: [[[dict(zip(("kind", "start", "end"), s)) for s in secret_spans(t)]
+        ranks = _ranks([*COMMON_WORDS, *words.value])
+        return lambda batch: [[[dict(zip(("kind", "start", "end"), s)) for s in secret_spans(t, ranks)]
                                for t in batch.column(text).to_pylist()]]
     return with_computed(docs, {"secrets": SPANS}, start, keep)
 
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """Put ``[kind]`` in the place of every secret; overlapping ones become one mark.  Columns stay."""
-    def clean(value: str | None) -> str | None:
-        spans = secret_spans(value)
+    words = docs.sparkSession.sparkContext.broadcast(document_words(docs, text))
+
+    def clean(value: str | None, ranks: dict[str, int]) -> str | None:
+        spans = secret_spans(value, ranks)
         if not spans:
             return value
         parts, at = [], 0
@@ -127,7 +150,8 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
         return "".join([*parts, value[at:]])
 
     def start():
-        return lambda batch: [[clean(t) for t in batch.column(text).to_pylist()]]
+        ranks = _ranks([*COMMON_WORDS, *words.value])
+        return lambda batch: [[clean(t, ranks) for t in batch.column(text).to_pylist()]]
     order = docs.columns
     return with_computed(docs, {text: T.StringType()}, start).select(*order)
 

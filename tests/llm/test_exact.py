@@ -156,6 +156,14 @@ def test_secrets_by_pattern_and_by_guess_cost(spark):
     assert {r.doc_id: len(r.secrets) for r in secrets.find_secrets(table).collect()} == {1: 4, 2: 0, 3: 0}
 
 
+def test_words_of_the_documents_are_no_secrets(spark):
+    # The credentials below are made up for this test.
+    plain = ["patience is required", "Patience was required, étonnamment", "required: patience, étonnamment", "étonnamment"]
+    asked = ["password: required", "secret: patience", "pwd: étonnamment", *["pwd: vqzjxkwpfh"] * 4]
+    table = spark.createDataFrame(list(enumerate(plain + asked)), "doc_id long, text string")
+    assert [r.text for r in secrets.redact(table).orderBy("doc_id").collect()] == plain + asked[:3] + ["pwd: [guess]"] * 4
+
+
 def test_cascade_answers_every_key_exactly(spark):
     pages = spark.range(3000).selectExpr("id AS page_id", "concat('http://H', id % 1500, '.example.biz/a?b') AS url", "'x' AS verdict")
     odd = spark.createDataFrame([(-1, None, "x"), (-2, "no scheme", "x"), (-3, "a://example.net/en/b#c", "x"), (-4, "a://example.net", "x")], pages.schema)
