@@ -92,15 +92,15 @@ def sheet_rows(content: bytes, sheet: str) -> Iterator[list[str | None]]:
         yield [cells.get(i) for i in range(width)]
 
 
-def sheet_reader(sheet: str, columns: list[str]):
+def sheet_reader(sheets: tuple[str, ...], columns: list[str]):
     """``mapInPandas`` function: binaryFile batches in, text cells of ``columns`` out.
 
-    The first row of the sheet is the header; columns are matched by name, and
+    The first row of each of the ``sheets`` is its header; columns are matched by name, and
     a missing column gives nulls.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
+            for path, content, sheet in ((p, c, s) for p, c in zip(batch["path"], batch["content"]) for s in sheets):
                 rows = sheet_rows(bytes(content), sheet)
                 header = next(rows, None)
                 if header is None:
