@@ -93,11 +93,12 @@ def search_inner_product(rows: DataFrame, queries: DataFrame, k: int) -> DataFra
     """The ``k`` rows with the largest inner product for every query: query_id, rank, vec_id, score.
 
     ``rows`` and ``queries`` are (vec_id, vector) with whole numbers; a query's own vec_id is
-    no candidate, and ties go to the smaller vec_id.  Every block of queries meets every
-    block of rows, whose index lives only as long as that meeting; products must fit in 62 bits.
+    no candidate, and ties go to the smaller vec_id.  Only vectors of equal length are
+    compared.  Every block of queries meets every block of rows, whose index lives only as long as that meeting; products must fit in 62 bits.
     """
     across, down = n_blocks(rows, ROWS_PER_BLOCK), n_blocks(queries, QUERIES_PER_BLOCK)
     spread = lambda df, own, n, other, m: df.withColumns({
+        "length": F.size("vector"),
         own: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int"), other: F.explode(F.sequence(F.lit(0), F.lit(m - 1)))})
 
     def meet(block: pa.Table, asked: pa.Table) -> pa.Table:
@@ -116,8 +117,8 @@ def search_inner_product(rows: DataFrame, queries: DataFrame, k: int) -> DataFra
                 out[2] += (values[found] @ query).tolist()
         return pa.table({n: pa.array(v, pa.int64()) for n, v in zip(("query_id", "vec_id", "score"), out)})
 
-    found = (spread(rows, "row_block", across, "query_block", down).groupBy("row_block", "query_block")
-             .cogroup(spread(queries, "query_block", down, "row_block", across).groupBy("row_block", "query_block"))
+    found = (spread(rows, "row_block", across, "query_block", down).groupBy("length", "row_block", "query_block")
+             .cogroup(spread(queries, "query_block", down, "row_block", across).groupBy("length", "row_block", "query_block"))
              .applyInArrow(meet, FOUND))
     return best_of_each(found, k)
 

@@ -70,19 +70,24 @@ def nearest_by_cosine(rows: DataFrame, queries: DataFrame, k: int, curves: int =
     """The ``k`` nearest rows found for every query: query_id, rank, vec_id, score.
 
     ``rows(vec_id, vector)`` hold no zero vectors; ``queries`` (vec_id) names some of them.  A
-    query's own vec_id is no candidate and ties go to the smaller vec_id.  The score is the
-    cosine of the original vectors in double precision.
+    query's own vec_id is no candidate and ties go to the smaller vec_id.  Only vectors of equal
+    length are compared.  The score is the cosine of the original vectors in double precision.
     """
     def start():
         def compute(batch):
-            v = matrix(pa.table({"vector": batch.column("vector")}))
-            v = v / np.abs(v).max(axis=1, keepdims=True)
-            v /= np.linalg.norm(v, axis=1, keepdims=True)
-            return [np.stack([_curve_keys(v, c) for c in range(curves)], axis=1).tolist()]
+            table = pa.table({"vector": batch.column("vector")})
+            lengths = batch.column("length").to_numpy()
+            keys = np.zeros((len(lengths), curves), dtype=np.int64)
+            for length in np.unique(lengths):
+                own = lengths == length
+                v = matrix(table.filter(pa.array(own)))
+                v = v / np.abs(v).max(axis=1, keepdims=True)
+                v /= np.linalg.norm(v, axis=1, keepdims=True)
+                keys[own] = np.stack([_curve_keys(v, c) for c in range(curves)], axis=1)
+            return [keys.tolist()]
         return compute
     ranges = max(1, math.ceil(rows.count() / ROWS_PER_RANGE))
-    wide = min(ranges, max(1, math.ceil(share * ranges)))
-    keyed = materialize(with_computed(rows, {"keys": T.ArrayType(T.LongType())}, start)
+    keyed = materialize(with_computed(rows.withColumn("length", F.size("vector")), {"keys": T.ArrayType(T.LongType())}, start)
                         .join(queries.select("vec_id", F.lit(True).alias("asks")).distinct(), "vec_id", "left"))
 
     def meet(block: pa.Table, asked: pa.Table) -> pa.Table:
@@ -107,11 +112,15 @@ def nearest_by_cosine(rows: DataFrame, queries: DataFrame, k: int, curves: int =
 
     found = None
     for curve in range(curves):
-        line = materialize(keyed.select("vec_id", "vector", "asks", F.col("keys")[curve].alias("key"))
-                           .repartitionByRange(ranges, "key", "vec_id").withColumn("range", F.spark_partition_id()))
-        first = F.greatest(F.lit(0), F.least(F.col("range") - wide // 2, F.lit(ranges - wide)))
-        asking = line.where("asks").select("vec_id", "vector", F.explode(F.sequence(first, first + wide - 1)).alias("range"))
-        some = line.select("vec_id", "vector", "range").groupBy("range").cogroup(asking.groupBy("range")).applyInArrow(
+        line = materialize(keyed.select("vec_id", "vector", "length", "asks", F.col("keys")[curve].alias("key"))
+                           .repartitionByRange(ranges, "length", "key", "vec_id").withColumn("range", F.spark_partition_id()))
+        # every length has a stretch of the line to itself, and the window stays within it
+        stretch = line.groupBy("length").agg(F.min("range").alias("low"), F.max("range").alias("high"))
+        wide = F.ceil(share * (F.col("high") - F.col("low") + 1)).cast("int")
+        first = F.greatest(F.col("low"), F.least(F.col("range") - F.floor(wide / 2).cast("int"), F.col("high") + 1 - wide))
+        asking = line.where("asks").join(stretch, "length").select(
+            *(F.col(c).alias(c) for c in ("vec_id", "vector", "length")), F.explode(F.sequence(first, F.least("high", first + wide - 1))).alias("range"))
+        some = line.select("vec_id", "vector", "length", "range").groupBy("length", "range").cogroup(asking.groupBy("length", "range")).applyInArrow(
             meet, "query_id long, vec_id long, score double")
         found = some if found is None else found.unionByName(some)
     return best_of_each(found.distinct(), k)

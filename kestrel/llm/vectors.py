@@ -15,16 +15,14 @@ from kestrel.operators.ordering import materialize
 def usable_vectors(table: DataFrame, vector: str = "embedding", zero: bool = True) -> DataFrame:
     """(vec_id, vector as doubles) of the rows that can be compared, stored.
 
-    Left out are a null id or vector, null or non-finite components, a length other than the
-    longest, and unless ``zero`` vectors of zeros only.
+    Left out are a null id or vector, an empty one, null or non-finite components, and unless
+    ``zero`` vectors of zeros only.  Vectors of different lengths stay, each to meet its own length.
     """
     rows = table.select(F.col("vec_id").cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
     fine = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     if not zero:
         fine = fine & F.exists("vector", lambda x: x != 0)
-    rows = materialize(rows.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & fine))
-    longest = rows.agg(F.max(F.size("vector"))).first()[0] or 0
-    return rows.where(F.size("vector") == longest)
+    return materialize(rows.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & fine))
 
 
 def n_blocks(rows: DataFrame, size: int) -> int:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 import tokenizers
 
-from kestrel.llm import bit_sliced, bpe, chat, mixing, near_duplicates, neighbours, repeats, secrets, url_filter
+from kestrel.llm import bit_sliced, bpe, chat, mixing, near_duplicates, neighbours, repeats, secrets, url_filter, vectors
 from kestrel.llm.words import rolling_hashes, word_chunks
 
 DOCS = "doc_id long, text string, source string, score double"
@@ -200,29 +200,38 @@ def test_searches_against_brute_force(spark, monkeypatch):
     monkeypatch.setattr(bit_sliced, "ROWS_PER_BLOCK", 130)
     monkeypatch.setattr(bit_sliced, "QUERIES_PER_BLOCK", 9)
     rng = np.random.default_rng(4)
-    vectors = rng.normal(size=(600, 12)).round(2)
-    vectors[100:200] = vectors[100]                       # ties
-    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<double>")
-    whole = spark.createDataFrame([(i, np.floor(v * 8).tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<double>")
+    points = rng.normal(size=(600, 12)).round(2)
+    points[100:200] = points[100]                       # ties
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "vec_id long, vector array<double>")
+    whole = spark.createDataFrame([(i, np.floor(v * 8).tolist()) for i, v in enumerate(points)], "vec_id long, vector array<double>")
     got = bit_sliced.search_inner_product(whole, whole.where("vec_id % 20 = 0"), 9).toPandas().sort_values(["query_id", "rank"])
     near = neighbours.nearest_by_cosine(table, table.where("vec_id % 20 = 0").select("vec_id"), 5).toPandas().sort_values(["query_id", "rank"])
     ids, hits = np.arange(600), 0
     for q in range(0, 600, 20):
-        score = (np.floor(vectors * 8) @ np.floor(vectors[q] * 8)).astype(int)
+        score = (np.floor(points * 8) @ np.floor(points[q] * 8)).astype(int)
         best = [i for i in np.lexsort((ids, -score)) if i != q][:9]
         assert got[got.query_id == q].vec_id.tolist() == best and got[got.query_id == q].score.tolist() == score[best].tolist()
-        cosine = (vectors * vectors[q]).sum(axis=1) / np.linalg.norm(vectors, axis=1) / np.linalg.norm(vectors[q])
+        cosine = (points * points[q]).sum(axis=1) / np.linalg.norm(points, axis=1) / np.linalg.norm(points[q])
         hits += len({i for i in np.argsort(-cosine, kind="stable") if i != q} and set([i for i in np.argsort(-cosine, kind="stable") if i != q][:5]) & set(near[near.query_id == q].vec_id))
     assert hits >= 0.9 * 30 * 5 * 0.9                    # ties may be ordered otherwise by rounding
 
 
+def test_a_longer_vector_does_not_hide_the_others(spark):
+    rows = [(i, [float(i % 7 + 1), float(i % 5), 1.0]) for i in range(60)] + [(100 + i, [1.0, 2.0, 3.0, float(i)]) for i in range(2)]
+    table = vectors.usable_vectors(spark.createDataFrame(rows, "vec_id long, vector array<double>"), "vector")
+    asked = table.where("vec_id IN (0, 100)")
+    for found in (bit_sliced.search_inner_product(table, asked, 3), neighbours.nearest_by_cosine(table, asked.select("vec_id"), 3)):
+        got = [(r.query_id, r.vec_id) for r in found.collect()]
+        assert sum(q == 0 and v < 60 for q, v in got) == 3 and [v for q, v in got if q == 100] == [101] and len(got) == 4
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], DOCS)
     pages = spark.createDataFrame([], "page_id long, url string")
     turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
-    vectors = spark.createDataFrame([], "vec_id long, vector array<double>")
+    points = spark.createDataFrame([], "vec_id long, vector array<double>")
     for made in (near_duplicates.link_near_duplicates(docs), repeats.remove_repeats(docs), bpe.encode(docs), mixing.mix_sources(docs),
                  mixing.mixed_texts(docs), secrets.find_secrets(docs), url_filter.filter_urls(pages, pages.selectExpr("url AS host")),
-                 chat.digest_conversations(chat.format_windows(turns)), bit_sliced.search_inner_product(vectors, vectors, 3),
-                 neighbours.nearest_by_cosine(vectors, vectors.select("vec_id"), 3)):
+                 chat.digest_conversations(chat.format_windows(turns)), bit_sliced.search_inner_product(points, points, 3),
+                 neighbours.nearest_by_cosine(points, points.select("vec_id"), 3)):
         assert made.count() == 0
