@@ -65,10 +65,11 @@ def _text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(body, dtype=np.uint8) if body else np.empty(0, np.uint8)), offsets
 
 
-def word_chunks(column: pa.Array, lower: bool = False) -> Iterator[WordChunk]:
+def word_chunks(column: pa.Array, lower: bool = False, gaps: np.ndarray = _IS_SPACE) -> Iterator[WordChunk]:
     """Cut the texts of a string column into hashed words, about a megabyte at a time.
 
-    A null counts as an empty text.  ``lower`` folds A-Z to a-z and nothing else.
+    A null counts as an empty text.  ``lower`` folds A-Z to a-z and nothing else.  ``gaps``
+    tells for each byte value whether it stands between words.
     """
     if not len(column):
         return
@@ -83,7 +84,7 @@ def word_chunks(column: pa.Array, lower: bool = False) -> Iterator[WordChunk]:
         n = len(data)
         edge = np.zeros(n + 1, dtype=bool)
         edge[bounds] = True
-        solid = ~_IS_SPACE[data]
+        solid = ~gaps[data]
         before = np.ones(n, dtype=bool)
         before[1:] = ~solid[:-1]
         after = np.ones(n, dtype=bool)
