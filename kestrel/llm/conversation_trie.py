@@ -170,12 +170,12 @@ def prefix_trie(turns: DataFrame) -> DataFrame:
     without turns a member of the root.  Without conversations there is no root.
     """
     tables = StoredTables(turns.sparkSession, "conversation_trie")
-    rows = turns.withColumn("depth", F.col("place")).select(
+    rows = tables.store(turns.withColumn("depth", F.col("place")).select(
         "conv_id", "depth", F.xxhash64("role", "text").alias("turn"), F.regexp_count("text", F.lit(WORD)).cast("long").alias("words"),
-        _turn_name().alias("step")).where("depth > 0")
-    roots = turns.select("conv_id").distinct().selectExpr("conv_id", "0L AS depth", "0L AS turn", "0L AS words", "CAST(0 AS DECIMAL(31,0)) AS step")
+        _turn_name().alias("step")))
+    roots = rows.select("conv_id").distinct().selectExpr("conv_id", "0L AS depth", "0L AS turn", "0L AS words", "CAST(0 AS DECIMAL(31,0)) AS step")
     # (depth, name) is a node; left counts a conversation's turns from there on
-    rows = with_running_total(rows.unionByName(roots), "depth", "step", ["conv_id"], "name")
+    rows = with_running_total(rows.where("depth > 0").unionByName(roots), "depth", "step", ["conv_id"], "name")
     rows = with_running_total(rows, -F.col("depth"), F.lit(1).cast("long"), ["conv_id"], "left")
     rows = tables.store(rows.withColumn("parent", (F.col("name") - F.col("step")).cast("string")).withColumn("name", F.col("name").cast("string"))
                         .drop("step"))
