@@ -6,7 +6,8 @@ Itemsets are mined with Spark ML's parallel FP-growth, which never lists the
 pairs inside a basket.  When the itemset length is capped, Spark ML's
 PrefixSpan mines instead (each basket as a one-element sequence, so its
 patterns are exactly the itemsets): it stops growing patterns at the cap,
-where FP-growth would list every longer set first.  Rules are derived from the itemsets (every split of an
+where FP-growth would list every longer set first.  The baskets of all countries
+are mined at once, by intersecting the sets of baskets that items occur in.  Rules are derived from the itemsets (every split of an
 itemset into two non-empty sides), because FP-growth's own rules have
 single-item consequents only.
 """
@@ -14,6 +15,7 @@ single-item consequents only.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,6 +39,12 @@ def baskets_from_lines(lines: DataFrame) -> DataFrame:
     return per_item.groupBy("invoice").agg(F.array_sort(F.collect_set("stock_code")).alias("items"))
 
 
+def country_baskets(lines: DataFrame, item: str) -> DataFrame:
+    """Per country and invoice the sorted distinct values of ``item`` whose summed quantity there is positive."""
+    per_item = lines.groupBy("country", "invoice", item).agg(F.sum("quantity").alias("_q")).where(F.col("_q") > 0)
+    return per_item.groupBy("country", "invoice").agg(F.array_sort(F.collect_set(item)).alias("items"))
+
+
 def country_lines(spark: SparkSession, data_dir: str, country: str) -> DataFrame:
     """Valid sales lines of one country.  Outlier clamping is left out: it only
     scales quantities and prices, so it cannot change which items a basket holds."""
@@ -140,35 +148,84 @@ def rule_recommend(spark: SparkSession, data_dir: str, country: str = MAIN_COUNT
             .select("stock_code", "rank", F.element_at("consequents", 1).alias("recommended_code"), "lift"))
 
 
+def country_itemsets(baskets: DataFrame, min_support: float, max_len: int) -> DataFrame:
+    """Itemsets of up to ``max_len`` items that are frequent among a country's ``baskets(country, invoice, items)``.
+
+    Returns country, itemset, n_items, count and support.  Every 64 baskets of a country are
+    one cell, and a set has a word of 64 bits for each cell that it occurs in.  Two sets
+    that differ in their last item make a longer one, which lies in the baskets of both.
+    All countries grow their sets together, and a large country is spread over its cells.
+    """
+    sizes = materialize(baskets.groupBy("country").agg(F.count("*").alias("n")))
+    placed = with_position(baskets, ["invoice"], ["country"], "place")
+    cells = placed.select("country", F.expr("(place - 1) div 64 AS cell"), F.expr("shiftleft(1L, int((place - 1) % 64)) AS bits"),
+                          F.explode("items").alias("item"))
+    level = materialize(cells.groupBy("country", "cell", "item").agg(F.bit_or("bits").alias("bits")).withColumn("before", F.lit("")))
+    found = []
+    for size in range(1, max_len + 1):
+        counts = level.groupBy("country", "before", "item").agg(F.sum(F.bit_count("bits")).alias("count"))
+        frequent = materialize(counts.join(sizes, "country").withColumn("support", F.col("count") / F.col("n"))
+                               .where(F.col("support") >= float(min_support)).drop("n"))
+        items = F.split(F.concat("before", "item"), SEP)
+        found.append(frequent.select("country", items.alias("itemset"), F.lit(size).alias("n_items"), "count", "support"))
+        if size < max_len:
+            kept = materialize(level.join(frequent, ["country", "before", "item"], "left_semi"))
+            x, y = kept.alias("x"), kept.alias("y")
+            level = (x.join(y, (F.col("x.country") == F.col("y.country")) & (F.col("x.before") == F.col("y.before"))
+                            & (F.col("x.cell") == F.col("y.cell")) & (F.col("x.item") < F.col("y.item")))
+                     .select("x.country", "x.cell", F.concat("x.before", "x.item", F.lit(SEP)).alias("before"), "y.item",
+                             F.col("x.bits").bitwiseAND(F.col("y.bits")).alias("bits")).where("bits <> 0"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def country_rules(spark: SparkSession, data_dir: str, min_support: float = 0.01, min_baskets: int = 100,
                   max_len: int = 4, out_dir: str | None = None) -> DataFrame:
-    """Mine rules for every country with at least ``min_baskets`` baskets and store them by country.
+    """Mine rules for every country with at least ``min_baskets`` baskets and store them by country."""
+    baskets = materialize(country_baskets(valid_sales(read_table(spark, data_dir, "invoice_lines")), "stock_code"))
+    large = baskets.groupBy("country").agg(F.count("*").alias("n")).where(F.col("n") >= min_baskets)
+    sets = country_itemsets(baskets.join(large.select("country"), "country"), min_support, max_len)
+    return store_table(rules_from_itemsets(sets, ["country"]), out_dir or run_dir(spark, "country_rules"), partition_by=["country"])
+
 
-    Each country is mined on its own baskets (support is relative to them), so
-    the job loops over the qualifying countries, a list bounded by the number
-    of countries; every mining run is itself distributed.
+def description_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable baskets: every country's invoices with the names of their products.
+
+    Names are compared exactly, so another case or a trailing blank makes another product.
     """
-    lines = valid_sales(read_table(spark, data_dir, "invoice_lines"))
-    per_country = materialize(
-        lines.groupBy("country", "invoice", "stock_code").agg(F.sum("quantity").alias("_q"))
-             .where(F.col("_q") > 0)
-             .groupBy("country", "invoice").agg(F.array_sort(F.collect_set("stock_code")).alias("items")))
-    eligible = (per_country.groupBy("country").agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") >= min_baskets).orderBy("country"))
-    parts = []
-    for row in eligible.collect():
-        b = per_country.where(F.col("country") == row["country"]).select("invoice", "items")
-        sets = frequent_itemsets_of(b, min_support, max_len)
-        parts.append(rules_from_itemsets(sets).select(F.lit(row["country"]).alias("country"), "*"))
-    if parts:
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-    else:
-        out = spark.createDataFrame([], "country string, antecedents array<string>, consequents array<string>, "
-                                        "antecedent_support double, consequent_support double, support double, "
-                                        "confidence double, lift double, leverage double, conviction double")
-    return store_table(out, out_dir or run_dir(spark, "country_rules"), partition_by=["country"])
+    return country_baskets(valid_sales(read_table(spark, data_dir, "invoice_lines")), "description")
+
+
+def suggest_by_rules(baskets: DataFrame, rules: DataFrame, rec_count: int = 5) -> DataFrame:
+    """The ``rec_count`` codes that rules suggest most strongly for each of ``baskets(country, invoice, items)``.
+
+    A rule applies to baskets of its country that hold all its antecedents.  A basket meets
+    only the rules whose rarest antecedent it holds, and is then searched for the others.  A
+    code's lift is the highest of the applying rules; lifts are compared to 10 decimals,
+    ties by code.
+    """
+    held = baskets.select("country", "invoice", F.explode("items").alias("code"))
+    counts = held.groupBy("country", "code").agg(F.count("*").alias("n"))
+    suggested = rules.select("country", "antecedents", F.explode("consequents").alias("recommended_code"), "lift")
+    suggested = (suggested.groupBy("country", "antecedents", "recommended_code").agg(F.max("lift").alias("lift"))
+                 .groupBy("country", "antecedents").agg(F.collect_list(F.struct("recommended_code", "lift")).alias("suggested")))
+    rarest = (suggested.select("country", "antecedents", F.explode("antecedents").alias("code")).join(counts, ["country", "code"])
+              .groupBy("country", "antecedents").agg(F.min_by("code", F.struct("n", "code")).alias("code")))
+    index = materialize(suggested.join(rarest, ["country", "antecedents"]))
+    met = held.join(index, ["country", "code"]).select("country", "invoice", "antecedents", "suggested").join(baskets, ["country", "invoice"])
+    applying = met.where(F.size(F.array_except("antecedents", "items")) == 0)
+    new = applying.select("country", "invoice", "items", F.inline("suggested")).where(~F.array_contains("items", F.col("recommended_code")))
+    best = new.groupBy("country", "invoice", "recommended_code").agg(F.max("lift").alias("lift"))
+    order = Window.partitionBy("country", "invoice").orderBy(F.round("lift", 10).desc(), "recommended_code")
+    return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rec_count)
+            .select("country", "invoice", "rank", "recommended_code", "lift"))
+
+
+def basket_recommend(spark: SparkSession, data_dir: str, rec_count: int = 5, min_support: float = 0.01, min_baskets: int = 100,
+                     max_len: int = 4) -> DataFrame:
+    """Products to add to every basket, by the association rules of its country."""
+    rules = country_rules(spark, data_dir, min_support, min_baskets, max_len)
+    baskets = country_baskets(valid_sales(read_table(spark, data_dir, "invoice_lines")), "stock_code")
+    return suggest_by_rules(materialize(baskets), rules, rec_count)
 
 
 BASKETS_SQL = """

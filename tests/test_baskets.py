@@ -78,6 +78,15 @@ def test_baskets_keep_items_with_positive_total(spark):
     assert got == {"1": ["X"], "2": ["Y"]}
 
 
+@pytest.mark.parametrize("min_support,max_len", [(0.25, 4), (0.125, 2), (0.375, 3), (0.125, 1)])
+def test_itemsets_of_all_countries_match_mining_each(spark, min_support, max_len):
+    rows = [(c, f"{c}{k}{i}", items) for c, times in (("x", 1), ("y", 20)) for k in range(times) for i, items in BASKETS]
+    got = baskets.country_itemsets(spark.createDataFrame(rows, "country string, invoice string, items array<string>"), min_support, max_len).collect()
+    want, n = _brute_itemsets(min_support, max_len)
+    assert {(r["country"], tuple(r["itemset"])): r["count"] for r in got} == {(c, s): k * t for s, k in want.items() for c, t in (("x", 1), ("y", 20))}
+    assert all(r["support"] == want[tuple(r["itemset"])] / n and r["n_items"] == len(r["itemset"]) for r in got)
+
+
 def test_country_rules_are_stored_per_country(spark, mid_dir, out_dir):
     got = baskets.country_rules(spark, mid_dir, min_baskets=100, out_dir=out_dir + "/rules")
     countries = {r["country"] for r in got.select("country").distinct().collect()}
