@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.operators.ordering import exact_percentiles
+from kestrel.operators.selection import percentiles_of
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -66,22 +66,13 @@ DESCRIBE_PERCENTILES = (0.05, 0.10, 0.25, 0.50, 0.75, 0.90, 0.95, 0.99)
 DESCRIBE_NAMES = ("p05", "p10", "p25", "p50", "p75", "p90", "p95", "p99")
 
 
-def describe(df: DataFrame, columns: Sequence[str], few_values: Sequence[str] = ()) -> DataFrame:
-    """Per column: count, mean, sample std, min, eight exact percentiles, max (doubles).
-
-    Columns listed in ``few_values`` take the value-count percentile; the others
-    the range-partitioned one, which never holds all distinct values in a task.
-    """
-    parts = []
-    for c in columns:
-        x = F.col(c).cast("double")
-        moments = df.agg(F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
-                         F.min(x).alias("min"), F.max(x).alias("max"))
-        pct = exact_percentiles(df.select(x.alias(c)), c, DESCRIBE_PERCENTILES, names=DESCRIBE_NAMES,
-                                few_values=c in few_values)
-        parts.append(moments.crossJoin(pct).select(F.lit(c).alias("column_name"), "count", "mean", "std", "min",
-                                                   *DESCRIBE_NAMES, "max"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column: count, mean, sample std, min, eight exact percentiles, max (doubles)."""
+    doubles = [F.col(c).cast("double") for c in columns]
+    found = percentiles_of(df, columns, DESCRIBE_PERCENTILES)
+    moments = df.agg(*[f(x).alias(f"_{i}_{n}") for i, x in enumerate(doubles)
+                       for n, f in (("count", F.count), ("mean", F.avg), ("std", F.stddev_samp), ("min", F.min), ("max", F.max))])
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), *[F.col(f"_{i}_{n}").alias(n) for n in ("count", "mean", "std", "min")],
+                              *[F.lit(v).cast("double").alias(n) for n, v in zip(DESCRIBE_NAMES, found[c])], F.col(f"_{i}_max").alias("max"))
+                     for i, c in enumerate(columns)])
+    return moments.select(F.inline(rows))

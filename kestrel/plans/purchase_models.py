@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from kestrel.functions import clv_models as M
 from kestrel.functions.columns import elapsed_days, ts_literal
 from kestrel.operators.ordering import materialize, quantile_bins
-from kestrel.plans.retail import prepared_lines
+from kestrel.plans.retail import prepared_lines, valid_sales
 from kestrel.session import run_dir
 from kestrel.sources.io import write_csv
 from kestrel.sources.tables import read_table
@@ -326,3 +326,20 @@ def cltv_predicted(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_O
     path = csv_dir or run_dir(spark, "cltv_predicted")
     write_csv(out, path)
     return out
+
+
+def purchase_backtest(spark: SparkSession, data_dir: str, cutoff: str = "2023-09-16 00:00:00", weeks: int = 12) -> DataFrame:
+    """Expected and actual purchases of every customer in the weeks after a cut-off.
+
+    The model is fitted to the lines before the cut-off only.  Customers who have no
+    summary by then, because they bought at most once, are left out.
+    """
+    lines = read_table(spark, data_dir, "invoice_lines")
+    known = materialize(summary_from_lines(lines.where(F.col("invoice_date") < ts_literal(cutoff)), cutoff))
+    params = BGNBD_DEFAULTS if known.isEmpty() else fit_bgnbd(known)[0]
+    end = F.timestamp_add("WEEK", F.lit(weeks), ts_literal(cutoff))
+    later = (valid_sales(lines).where((F.col("invoice_date") >= ts_literal(cutoff)) & (F.col("invoice_date") < end))
+             .select("customer_id", "invoice").distinct().groupBy("customer_id").agg(F.count("*").alias("actual_purchases")))
+    return known.join(later, "customer_id", "left").select(
+        "customer_id", "frequency", expected_purchases_col(float(weeks), params).alias("expected_purchases"),
+        F.coalesce("actual_purchases", F.lit(0).cast("long")).alias("actual_purchases"))

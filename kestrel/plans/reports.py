@@ -44,8 +44,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, std, extremes and percentiles of quantity, price and customer_id."""
-    return profile.describe(_lines(spark, data_dir), ["quantity", "price", "customer_id"],
-                            few_values=["quantity", "price"])
+    return profile.describe(_lines(spark, data_dir), ["quantity", "price", "customer_id"])
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import not_contains
-from kestrel.operators.ordering import exact_percentiles
+from kestrel.operators.selection import percentiles_of
 from kestrel.sources.tables import read_table
 
 LIMIT_COLUMNS = ("quantity", "price")
@@ -45,22 +45,17 @@ def limits_table(lines: DataFrame, columns=LIMIT_COLUMNS, exact: bool = True,
                  accuracy: int = 10000) -> DataFrame:
     """Per column: q01, q99 and the limits q01 - 1.5d and q99 + 1.5d with d = q99 - q01.
 
-    ``exact`` uses interpolated order statistics spread over range partitions;
-    otherwise a mergeable sketch (``percentile_approx``) answers in one pass.
+    ``exact`` finds interpolated order statistics by counting; otherwise a mergeable
+    sketch (``percentile_approx``) answers in one pass.
     """
-    parts = []
-    for c in columns:
-        if exact:
-            # Units and unit prices take few distinct values, so value counts suffice.
-            q = exact_percentiles(lines.select(F.col(c).cast("double").alias(c)), c, [0.01, 0.99],
-                                  names=["q01", "q99"], few_values=True)
-        else:
-            q = lines.agg(F.percentile_approx(F.col(c).cast("double"), [0.01, 0.99], accuracy).alias("_q")) \
-                     .select(F.col("_q")[0].alias("q01"), F.col("_q")[1].alias("q99"))
-        parts.append(q.select(F.lit(c).alias("column_name"), "q01", "q99"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    if exact:
+        found = percentiles_of(lines, columns, [0.01, 0.99])
+        out = lines.sparkSession.createDataFrame([(c, *found[c]) for c in columns], "column_name string, q01 double, q99 double")
+    else:
+        q = [F.percentile_approx(F.col(c).cast("double"), [0.01, 0.99], accuracy) for c in columns]
+        rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_q{i}")[0].alias("q01"), F.col(f"_q{i}")[1].alias("q99"))
+                         for i, c in enumerate(columns)])
+        out = lines.agg(*[x.alias(f"_q{i}") for i, x in enumerate(q)]).select(F.inline(rows))
     d = F.col("q99") - F.col("q01")
     return out.select("column_name", "q01", "q99",
                       (F.col("q01") - 1.5 * d).alias("low_limit"),

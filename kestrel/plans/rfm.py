@@ -5,14 +5,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import elapsed_days, line_amount, sum_money, ts_literal
-from kestrel.operators.ordering import bin_by_edges, materialize, quantile_bins, with_position
+from kestrel.operators.ordering import bin_by_edges, materialize, quantile_bins, value_counts_cumulative, with_position
+from kestrel.operators.selection import page_of_ranking
 from kestrel.plans.retail import drop_cancelled, drop_incomplete
 from kestrel.session import run_dir
-from kestrel.sources.io import path_exists, write_csv
+from kestrel.sources.io import path_exists, store_table, write_csv
 from kestrel.sources.tables import read_table
 
 DEFAULT_AS_OF = "2023-12-11 00:00:00"
@@ -76,6 +77,69 @@ def rfm_segments_from_lines(lines: DataFrame, as_of: str = DEFAULT_AS_OF) -> Dat
     return scores.withColumn("segment", segment_of(F.col("recency_score"), F.col("frequency_score")))
 
 
+def monthly_metrics(lines: DataFrame, first_month: str, last_month: str) -> DataFrame:
+    """Recency, frequency and monetary value of each customer at every month start from ``first_month`` to ``last_month``.
+
+    Each month start, ``as_of``, sees only the lines before it.  One pass sums the lines
+    per customer and month; a running total then holds from the month after a purchase
+    to the month of the next one.
+    """
+    first, last = F.lit(first_month).cast("date"), F.lit(last_month).cast("date")
+    clean = drop_cancelled(drop_incomplete(lines)).where(F.col("invoice_date") < last.cast("timestamp_ntz"))
+    per_invoice = (clean.groupBy("customer_id", "invoice", F.trunc("invoice_date", "month").alias("month"))
+                   .agg(F.max("invoice_date").alias("last_date"), F.sum(line_amount(F.col("quantity"), F.col("price"))).alias("amount")))
+    begun = F.min("month").over(Window.partitionBy("customer_id", "invoice")) == F.col("month")     # an invoice counts once
+    monthly = (per_invoice.withColumn("begun", begun.cast("long")).groupBy("customer_id", "month")
+               .agg(F.max("last_date").alias("last_date"), F.sum("begun").alias("invoices"), F.sum("amount").alias("amount")))
+    so_far = Window.partitionBy("customer_id").orderBy("month")
+    states = monthly.select(
+        "customer_id", F.max("last_date").over(so_far).alias("last_date"), F.sum("invoices").over(so_far).alias("frequency"),
+        F.sum("amount").over(so_far).cast("double").alias("monetary"), F.greatest(F.add_months("month", 1), first).alias("since"),
+        F.coalesce(F.lead("month").over(so_far), last).alias("until"))
+    dates = F.explode(F.sequence("since", "until", F.expr("interval 1 month"))).alias("as_of")
+    return (states.where((F.col("since") <= F.col("until")) & (F.col("monetary") > 0))
+            .select(dates, "customer_id", "last_date", "frequency", "monetary")
+            .withColumn("recency", elapsed_days(F.col("last_date"), F.col("as_of").cast("timestamp_ntz")))
+            .select("as_of", "customer_id", "recency", "frequency", "monetary"))
+
+
+def monthly_segments(metrics: DataFrame) -> DataFrame:
+    """Add the segment that every customer of ``monthly_metrics`` has among those of the same month start.
+
+    A quintile edge lies at rank 1 + k(n - 1)/5.  As no value lies between two neighbours,
+    comparing ranks in whole numbers places each value, without computing the edge.
+    """
+    metrics = materialize(metrics)
+    sizes = metrics.groupBy("as_of").agg(F.count("*").alias("n"))
+    days = value_counts_cumulative(metrics, "recency", ["as_of"]).select("as_of", "recency", (F.col("cum") - F.col("n")).alias("fewer_days"))
+    placed = with_position(metrics, ["frequency", "customer_id"], ["as_of"], "place")
+    # both tables are bounded by the calendar
+    placed = placed.join(F.broadcast(sizes), "as_of").join(F.broadcast(days), ["as_of", "recency"])
+    edges_below = lambda rank, whole: sum((F.when(F.expr(f"{k} * (n - 1) {whole} < {rank}"), 1).otherwise(0) for k in range(1, 5)), F.lit(0))
+    scores = placed.withColumn("recency_score", 5 - edges_below("fewer_days", "div 5")).withColumn(
+        "frequency_score", 1 + edges_below("5 * (place - 1)", ""))
+    return scores.select("as_of", "customer_id", "recency", "frequency", "monetary", "recency_score", "frequency_score",
+                         segment_of(F.col("recency_score"), F.col("frequency_score")).alias("segment"))
+
+
+def segment_changes(spark: SparkSession, data_dir: str, first_month: str = "2022-01-01", last_month: str = "2023-12-01",
+                    out_dir: str | None = None) -> DataFrame:
+    """Customers whose segment differs from the one at the month start before, for every month start.
+
+    A customer without a segment has null there; at the first month start all are new.  All
+    months' segments are stored in ``out_dir`` (by default a new folder below the session's
+    shared one), partitioned by ``as_of``.
+    """
+    lines = read_table(spark, data_dir, "invoice_lines")
+    history = store_table(monthly_segments(monthly_metrics(lines, first_month, last_month)), out_dir or run_dir(spark, "segment_history"),
+                          partition_by=["as_of"])
+    now = history.select("as_of", "customer_id", F.col("segment").alias("to_segment"))
+    before = (history.where(F.col("as_of") < F.lit(last_month).cast("date"))
+              .select(F.add_months("as_of", 1).alias("as_of"), "customer_id", F.col("segment").alias("from_segment")))
+    return (now.join(before, ["as_of", "customer_id"], "full").where(~F.col("from_segment").eqNullSafe(F.col("to_segment")))
+            .select("as_of", "customer_id", "from_segment", "to_segment"))
+
+
 def rfm_metrics(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Recency, frequency and monetary value of each customer from raw invoice lines."""
     return rfm_metrics_from_lines(read_table(spark, data_dir, "invoice_lines"), as_of)
@@ -137,6 +201,17 @@ def score_cell_members(spark: SparkSession, data_dir: str, cells: Sequence[str]
             .select("rfm_score", "customer_id", "recency", "frequency", "monetary"))
 
 
+def customer_ranking_page(spark: SparkSession, data_dir: str, start: int = 20, stop: int | None = 40,
+                          as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One page of the customers ranked by total spend, to the cent, ties by id.
+
+    Positions count from 0.  Negative ones count from the end, so start -5 without a stop is
+    the last five.
+    """
+    ranked = rfm_metrics(spark, data_dir, as_of).select("customer_id", "monetary", F.round("monetary", 2).alias("spend"))
+    return page_of_ranking(ranked, "spend", "customer_id", start, stop).select("position", "customer_id", "monetary")
+
+
 RFM_METRICS_SQL = """
 WITH c AS (
   SELECT * FROM invoice_lines

@@ -105,3 +105,39 @@ def test_outlier_thresholds_match_sql(spark, mid_dir):
     got = retail.outlier_thresholds(spark, mid_dir).toPandas()
     want = duck(mid_dir, retail.OUTLIER_THRESHOLDS_SQL)
     assert_frames_close(got, want, ["column_name"])
+
+
+def _segments_by_hand(lines, as_of):
+    seen = lines[(lines["invoice_date"] < as_of)].assign(amount=lines["quantity"] * lines["price"])
+    own = seen.groupby("customer_id").agg(last=("invoice_date", "max"), frequency=("invoice", "nunique"), monetary=("amount", "sum"))
+    own = own[own["monetary"] > 1e-9].reset_index()
+    own["days"] = (as_of - own["last"]).dt.days
+    n = len(own)
+    edge = lambda values, k: sorted(values)[k * (n - 1) // 5]
+    recency = 5 - sum((own["days"] > edge(own["days"], k)).astype(int) for k in range(1, 5))
+    place = own.sort_values(["frequency", "customer_id"]).reset_index()["index"].argsort()
+    frequency = 1 + sum((5 * place > k * (n - 1)).astype(int) for k in range(1, 5))
+    return {c: (r, f) for c, r, f in zip(own["customer_id"], recency, frequency)}
+
+
+def test_monthly_segments_see_only_earlier_lines(spark, mid_dir, out_dir):
+    changes = rfm.segment_changes(spark, mid_dir, "2022-01-01", "2022-09-01", out_dir + "/history").collect()
+    history = spark.read.parquet(out_dir + "/history").toPandas()
+    lines = retail.drop_cancelled(retail.drop_incomplete(rfm.read_table(spark, mid_dir, "invoice_lines"))).toPandas()
+    for month in ("2022-01-01", "2022-04-01", "2022-09-01"):
+        got = history[history["as_of"].astype(str) == month]
+        assert dict(zip(got["customer_id"], zip(got["recency_score"], got["frequency_score"]))) == _segments_by_hand(lines, pd.Timestamp(month))
+    current = {}
+    for r in sorted(changes, key=lambda r: r["as_of"]):
+        assert current.get(r.customer_id) == r.from_segment != r.to_segment
+        current[r.customer_id] = r.to_segment
+    last = history[history["as_of"].astype(str) == "2022-09-01"]
+    assert {c: s for c, s in current.items() if s} == dict(zip(last["customer_id"], last["segment"]))
+
+
+def test_ranking_pages_make_up_the_ranking(spark, small_dir):
+    everyone = rfm.rfm_metrics(spark, small_dir).toPandas()
+    everyone = everyone.assign(cents=everyone["monetary"].round(2)).sort_values(["cents", "customer_id"], ascending=[False, True])
+    got = [r.customer_id for a, b in ((0, 7), (7, -4), (-4, None))
+           for r in sorted(rfm.customer_ranking_page(spark, small_dir, a, b).collect(), key=lambda r: r.position)]
+    assert got == everyone["customer_id"].tolist()
