@@ -7,11 +7,15 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from kestrel.session import run_dir
 
+#: Bits of a bitmap of values; it has at most a 64th as many rows of 16 bytes.
+VALUE_SLOTS = 1 << 25
+
 Compute = Callable[[pa.RecordBatch], list]
 
 
@@ -39,6 +43,19 @@ def with_computed(df: DataFrame, added: dict[str, T.DataType], start: Callable[[
     return df.mapInArrow(run, schema)
 
 
+def likely_in(df: DataFrame, column: str, wanted: DataFrame, others: bool = False) -> DataFrame:
+    """Rows of ``df`` whose ``column`` has a value that is also in ``wanted``, and a few more; with ``others``, the remaining rows.
+
+    The values are hashed into a bitmap of bounded size that every task gets, so the rows
+    need not be shuffled to be thinned out before a join.  A bitmap that fills up only lets
+    more rows through.
+    """
+    slot = F.pmod(F.xxhash64(column), F.lit(VALUE_SLOTS)).alias("_slot")
+    bitmap = wanted.select(slot).groupBy(F.expr("_slot div 64 AS _word")).agg(F.bit_or(F.expr("shiftleft(1L, int(_slot % 64))")).alias("_bits"))
+    return (df.select("*", slot).join(F.broadcast(bitmap), F.expr("_slot div 64 = _word AND getbit(_bits, int(_slot % 64)) = 1"),
+                                      "left_anti" if others else "left_semi").drop("_slot"))
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files that no table in use needs any more.
 

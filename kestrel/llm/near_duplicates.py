@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.llm.batches import StoredTables, release_shuffles, with_computed
+from kestrel.llm.batches import StoredTables, likely_in, release_shuffles, with_computed
 from kestrel.llm.words import mix, rolling_hashes, word_chunks
 from kestrel.sources.tables import read_table
 
@@ -105,7 +105,7 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The shingle sets (node, shingles) of the documents in ``wanted(node)``."""
     def start():
         return lambda batch: [[_packed(s) for s in shingle_sets(batch.column("text"))]]
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(wanted, "node")
+    texts = likely_in(docs.select(F.col("doc_id").alias("node"), "text"), "node", wanted).join(wanted, "node")
     return with_computed(texts, {"shingles": T.BinaryType()}, start, ["node"])
 
 
