@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.llm.batches import release_shuffles, with_computed
+from kestrel.llm.batches import StoredTables, likely_in, release_shuffles, with_computed
 from kestrel.llm.words import mix, rolling_hashes, word_chunks
 from kestrel.operators.ordering import materialize
 from kestrel.sources.tables import read_table
@@ -173,15 +173,18 @@ def repeated_windows(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
             for text, start, count, name, digest in _named_runs(batch.column("text"), length):
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (ids[text], start, count, name, digest)],
                                                  names=["doc_id", "start", "count", "name", "digest"])
+    tables = StoredTables(docs.sparkSession, "repeated_passages")
     runs = texts.mapInArrow(cut, "doc_id long, start long, count long, name long, digest long")
+    names = runs.groupBy("name").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    runs = tables.store(likely_in(runs, "name", names))
     pieces = runs.groupBy("name", "digest").agg(F.min(F.struct("doc_id", "start", "count")).alias("at"), F.max("doc_id").alias("last"))
     shared = pieces.groupBy("name").agg(F.min("at.doc_id").alias("low"), F.max("last").alias("high")).where("low < high")
-    pieces = materialize(pieces.join(shared.select("name"), "name").select("name", "digest", "at.*"))
+    pieces = tables.store(pieces.join(shared.select("name"), "name").select("name", "digest", "at.*"))
     release_shuffles(docs.sparkSession)
     words = pieces.agg(F.coalesce(F.sum(F.col("count") + length), F.lit(0))).first()[0]
     shards = 1 + words // WORDS_PER_SHARD
     # at most one name for each shard's worth of words
-    frequent = materialize(pieces.groupBy("name").agg(F.sum(F.col("count") + length).alias("words"))
+    frequent = tables.store(pieces.groupBy("name").agg(F.sum(F.col("count") + length).alias("words"))
                            .where(F.col("words") > WORDS_PER_SHARD).select("name"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,7 +205,7 @@ def repeated_windows(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
 
     def filled(pieces: DataFrame) -> DataFrame:
         wanted = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count", "name", "digest")).alias("pieces"))
-        return texts.join(wanted, "doc_id").mapInArrow(fetch, "name long, digest long, doc_id long, words binary")
+        return likely_in(texts, "doc_id", pieces).join(wanted, "doc_id").mapInArrow(fetch, "name long, digest long, doc_id long, words binary")
 
     def search(shard: pa.Table) -> pa.Table:
         found = first_holders([np.frombuffer(w, np.uint64) for w in shard.column("words").to_pylist()],
@@ -211,14 +214,14 @@ def repeated_windows(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
                          "holders": pa.array([h.tolist() for h in found], pa.list_(pa.int64()))})
     some = not frequent.isEmpty()
     fitting = pieces.join(F.broadcast(frequent), "name", "left_anti") if some else pieces
-    searched = materialize(filled(fitting).withColumn("shard", F.pmod(F.xxhash64("name"), F.lit(shards))).groupBy("shard")
+    searched = tables.store(filled(fitting).withColumn("shard", F.pmod(F.xxhash64("name"), F.lit(shards))).groupBy("shard")
                            .applyInArrow(search, "digest long, name long, holders array<long>"))
     if some:
-        searched = searched.unionByName(materialize(_holders_by_window(filled(pieces.join(F.broadcast(frequent), "name", "left_semi")), length)))
+        searched = searched.unionByName(tables.store(_holders_by_window(filled(pieces.join(F.broadcast(frequent), "name", "left_semi")), length)))
     release_shuffles(docs.sparkSession)
     held = F.filter(F.transform("holders", lambda h, i: F.when(h < F.col("doc_id"), F.col("start") + i)), lambda x: x.isNotNull())
-    return (runs.join(searched, ["name", "digest"]).select("doc_id", held.alias("windows")).where(F.size("windows") > 0)
-            .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("windows"))).alias("windows")))
+    return tables.store(runs.join(searched, ["name", "digest"]).select("doc_id", held.alias("windows")).where(F.size("windows") > 0)
+                        .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("windows"))).alias("windows")))
 
 
 def remove_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
@@ -240,7 +243,10 @@ def remove_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
             kept = np.flatnonzero(np.cumsum(change[:-1]) == 0)
             return len(words), len(words) - len(kept), b" ".join([words[i] for i in kept.tolist()]).decode()
         return lambda batch: list(zip(*map(clean, batch.column("text").to_pylist(), batch.column("windows").to_pylist()))) or [[], [], []]
-    joined = docs.select("doc_id", "text").join(repeated_windows(docs, length), "doc_id", "left")
+    docs, windows = docs.select("doc_id", "text"), repeated_windows(docs, length)
+    release_shuffles(docs.sparkSession)
+    clean_ones = likely_in(docs, "doc_id", windows, others=True).withColumn("windows", F.lit(None).cast("array<long>"))
+    joined = likely_in(docs, "doc_id", windows).join(windows, "doc_id", "left").unionByName(clean_ones)
     return with_computed(joined, {"n_words": T.LongType(), "n_removed": T.LongType(), "kept": T.StringType()}, start, ["doc_id"])
 
 
