@@ -150,11 +150,10 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     parts = T.ArrayType(T.StructType([T.StructField("place", T.LongType()), T.StructField("shard", T.LongType()),
                                       T.StructField("first_word", T.LongType()), T.StructField("text", T.StringType())]))
     others = [c for c in order if c != "text"]
-    pieces = with_computed(docs.join(plan, same), {"_parts": parts}, start, others, rows=200).select(*others, F.inline("_parts"))
+    pieces = with_computed(docs.join(plan, same), {"_parts": parts}, start, others, rows=200).select(*others, F.inline("_parts").alias("_place", "_shard", "_first_word", "text"))
     if "n_chars" in order:
         pieces = pieces.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return (pieces.select(*order, "shard", "place", "first_word").repartition("shard")
-            .sortWithinPartitions("place", "doc_id", "first_word").select(*order))
+    return (pieces.repartition("_shard").sortWithinPartitions("_place", "doc_id", "_first_word").select(*order))
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
