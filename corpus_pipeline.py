@@ -19,31 +19,43 @@ LEAST_LANGUAGE_SCORE = 0.35
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those in no language that the labelled ones teach."""
+    """Drop documents without letters and those in no language that the labelled ones teach.
+
+    A null or empty text has no letters.  Repeated rows are judged alike, and the documents'
+    own columns come back as they are, whatever their names.
+    """
     network = language_id.train_network(docs)
-    seen = language_id.identify_languages(docs, network)
+    own = {c: f"own_{c}" for c in docs.columns if c != "text"}
+    seen = language_id.identify_languages(docs.withColumnsRenamed(own), network)
     known = (F.col("lang_pred") != language_id.NO_LANGUAGE) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return seen.where(known).select(*docs.columns)
+    return seen.where(known).select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every group whose texts share four fifths of their shingles."""
+    """Keep the first document of every group whose texts share four fifths of their shingles.
+
+    Texts without words are like no other and stay.  Rows that repeat a dropped document's
+    id go with it.
+    """
     gone = near_duplicates.link_near_duplicates(docs, percent=80).where("NOT kept").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace secrets in the texts by a mark of their kind."""
+    """Replace secrets in the texts by a mark of their kind; null texts stay null."""
     return secrets.redact(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or thin out the sources, block by block, to their target weights."""
+    """Repeat or thin out the sources, block by block, to their target weights.
+
+    Documents without words have no place in the mix, and equal rows share one.
+    """
     return mixing.mixed_texts(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """doc_id, source, ids (little-endian 32-bit integers) and n_tokens of every piece of text."""
+    """doc_id, source, ids (little-endian 32-bit integers) and n_tokens of every piece of text; a null text has none."""
     return bpe.encode(docs, keep=["doc_id", "source"])
 
 
