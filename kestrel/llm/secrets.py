@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from bisect import bisect_right
 from math import log10
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -115,10 +116,17 @@ def secret_spans(text: str | None, ranks: dict[str, int] = COMMON_RANKS, hard: f
     found += [("hex", *m.span()) for m in HEX_RUN.finditer(text)]
     if "=" in text or ":" in text:            # both patterns below need one of them
         found += [("assign", *m.span()) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 12]
-        taken = list(found)
+        starts, ends = [], []                 # of the stretches that patterns cover
+        for _, start, end in sorted(found, key=lambda s: s[1]):
+            if ends and start <= ends[-1]:
+                ends[-1] = max(end, ends[-1])
+            else:
+                starts.append(start)
+                ends.append(end)
         for m in CONTEXT.finditer(text):
             start, end = m.span(1)
-            if not any(a < end and start < b for _, a, b in taken) and guess_cost(m[1], ranks) >= hard:
+            near = bisect_right(ends, start)
+            if (near == len(ends) or starts[near] >= end) and guess_cost(m[1], ranks) >= hard:
                 found.append(("guess", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
