@@ -33,7 +33,7 @@ from kestrel.plans.ingest import rejection_reason
 from kestrel.plans.retail import drop_cancelled, drop_incomplete
 from kestrel.plans.rfm import DEFAULT_AS_OF
 from kestrel.sources.tables import AB_OBSERVATIONS, INVOICE_LINES
-from kestrel.streaming.upsert import upsert_partitions
+from kestrel.streaming.upsert import MergedTable
 
 LINE_KEY = [f.name for f in INVOICE_LINES.fields if f.name != "ingested_at"]
 
@@ -106,20 +106,20 @@ def start_rfm(spark: SparkSession, source: str, out_dir: str, as_of: str = DEFAU
     per_invoice = lines.groupBy("customer_id", "invoice").agg(
         F.max("invoice_date").alias("last_date"),
         F.sum(line_amount(F.col("quantity"), F.col("price"))).alias("amount"))
-    invoices_path, customers_path = f"{out_dir}/invoices", f"{out_dir}/customers"
+    invoice_table, customer_table = (MergedTable(spark, f"{out_dir}/{t}", "_bucket") for t in ("invoices", "customers"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         changed = batch.withColumn("_bucket", F.pmod(F.xxhash64("customer_id"), F.lit(n_buckets)).cast("int"))
-        upsert_partitions(changed, invoices_path, ["customer_id", "invoice"], "_bucket")
+        invoice_table.upsert(changed, ["customer_id", "invoice"])
         touched = changed.select("_bucket", "customer_id").distinct()
-        invoices = batch.sparkSession.read.schema(changed.schema).parquet(invoices_path)
+        invoices = invoice_table.read(changed.schema)
         customers = (invoices.join(touched, ["_bucket", "customer_id"], "left_semi")
                              .groupBy("_bucket", "customer_id")
                              .agg(F.max("last_date").alias("last_date"),
                                   F.count(F.lit(1)).alias("frequency"),
                                   F.sum("amount").cast("double").alias("monetary"))
                              .withColumn("recency", elapsed_days(F.col("last_date"), ts_literal(as_of))))
-        upsert_partitions(customers, customers_path, ["customer_id"], "_bucket")
+        customer_table.upsert(customers, ["customer_id"])
 
     writer = per_invoice.writeStream.outputMode("update").foreachBatch(merge)
     return _start(writer, f"{out_dir}/_checkpoints/rfm", trigger)
@@ -127,7 +127,7 @@ def start_rfm(spark: SparkSession, source: str, out_dir: str, as_of: str = DEFAU
 
 def rfm_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current customer table: customers with positive spend."""
-    customers = spark.read.parquet(f"{out_dir}/customers")
+    customers = MergedTable(spark, f"{out_dir}/customers", "_bucket").read()
     return customers.where(F.col("monetary") > 0).select("customer_id", "recency", "frequency", "monetary")
 
 
@@ -143,27 +143,27 @@ def start_daily_sales(spark: SparkSession, source: str, out_dir: str,
     per_invoice = (lines.groupBy(F.to_date("invoice_date").alias("day"), "country", "invoice")
                         .agg(F.sum(line_amount(F.col("quantity"), F.col("price"))).alias("revenue"),
                              F.count(F.lit(1)).alias("n_lines")))
-    invoices_path, days_path = f"{out_dir}/invoices", f"{out_dir}/days"
+    invoice_table, day_table = (MergedTable(spark, f"{out_dir}/{t}", "month") for t in ("invoices", "days"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select(F.trunc("day", "month").alias("month"), "day", "country", "invoice",
                                "revenue", "n_lines")
-        upsert_partitions(changed, invoices_path, ["day", "country", "invoice"], "month")
+        invoice_table.upsert(changed, ["day", "country", "invoice"])
         touched = changed.select("month", "day").distinct()
-        invoices = batch.sparkSession.read.schema(changed.schema).parquet(invoices_path)
+        invoices = invoice_table.read(changed.schema)
         totals = (invoices.join(F.broadcast(touched), ["month", "day"], "left_semi")
                           .groupBy("month", "day", "country")
                           .agg(F.sum("revenue").cast("double").alias("revenue"),
                                F.count(F.lit(1)).alias("n_invoices"),
                                F.sum("n_lines").alias("n_lines")))
-        upsert_partitions(totals, days_path, ["day", "country"], "month")
+        day_table.upsert(totals, ["day", "country"])
 
     writer = per_invoice.writeStream.outputMode("update").foreachBatch(merge)
     return _start(writer, f"{out_dir}/_checkpoints/daily_sales", trigger)
 
 
 def daily_sales_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/days").select("day", "country", "revenue", "n_invoices", "n_lines")
+    return MergedTable(spark, f"{out_dir}/days", "month").read().select("day", "country", "revenue", "n_invoices", "n_lines")
 
 
 # -- experiment counts --------------------------------------------------------------
@@ -176,17 +176,17 @@ def start_experiment_counts(spark: SparkSession, source: str, out_dir: str, file
     arms = obs.groupBy("experiment", "variant").agg(
         F.count(F.lit(1)).alias("n"), F.sum("converted").alias("conversions"),
         F.count("metric").alias("metric_n"), F.sum("metric").alias("metric_sum"))
-    path = f"{out_dir}/arms"
+    arm_table = MergedTable(spark, f"{out_dir}/arms", "experiment")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, path, ["variant"], "experiment")
+        arm_table.upsert(batch, ["variant"])
 
     writer = arms.writeStream.outputMode("update").foreachBatch(merge)
     return _start(writer, f"{out_dir}/_checkpoints/experiment_counts", trigger)
 
 
 def experiment_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    arms = spark.read.parquet(f"{out_dir}/arms")
+    arms = MergedTable(spark, f"{out_dir}/arms", "experiment").read()
     return arms.select("experiment", "variant", "n", "conversions", "metric_n", "metric_sum",
                        F.when(F.col("metric_n") > 0, F.col("metric_sum") / F.col("metric_n"))
                         .alias("metric_mean"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kestrel.plans import ingest, rfm
 from kestrel.sources.tables import AB_OBSERVATIONS, INVOICE_LINES, read_table
 from kestrel.streaming import jobs
+from kestrel.streaming.upsert import MergedTable
 
 T0 = dt.datetime(2023, 1, 1, 10, 0, 0, 123456)
 
@@ -118,3 +119,19 @@ def test_experiment_counts_count_each_observation_once(spark, out_dir):
     _run_in_two_stops(spark, out_dir, files, AB_OBSERVATIONS, lambda src: jobs.start_experiment_counts(spark, src, out))
     got = {(r["experiment"], r["variant"]): tuple(r)[2:] for r in jobs.experiment_counts_table(spark, out).collect()}
     assert got == {("e1", "A"): (1, 1, 1, 1.0, 1.0), ("e1", "B"): (2, 1, 1, 3.0, 3.0), ("e2", "A"): (2, 1, 2, 6.0, 3.0)}
+
+
+def test_a_merge_that_stops_halfway_changes_nothing(spark, out_dir, monkeypatch):
+    rows = lambda *r: spark.createDataFrame(r, "part string, k long, v long")
+    table = MergedTable(spark, out_dir + "/merged", "part")
+    assert table.read(rows((" ", 1, 1)).schema).count() == 0
+    table.upsert(rows(("a/b c", 1, 1), ("a/b c", 2, 1), ("z", 1, 1), (None, None, 1)), ["k"])
+    with monkeypatch.context() as stopped:
+        stopped.setattr(MergedTable, "_switch", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.upsert(rows(("a/b c", 1, 2), ("z", 5, 2)), ["k"])
+    again = MergedTable(spark, out_dir + "/merged", "part")                # as after a restart
+    assert _rows(again.read()) == _rows(rows(("a/b c", 1, 1), ("a/b c", 2, 1), ("z", 1, 1), (None, None, 1)).select("k", "v", "part"))
+    for v in range(2, 6):
+        again.upsert(rows(("a/b c", 1, v), ("z", 5, v), (None, None, v)), ["k"])
+    assert _rows(again.read()) == _rows(rows(("a/b c", 1, 5), ("a/b c", 2, 1), ("z", 1, 1), ("z", 5, 5), (None, None, 5)).select("k", "v", "part"))
