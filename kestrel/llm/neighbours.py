@@ -2,17 +2,19 @@
 
 A Hilbert curve lines up points so that neighbours on the line are close in space.  The
 reverse fails at the curve's folds, so several curves are laid, each over another projection
-and shift of the vectors.  A curve's keys are cut into ranges; queries are compared with
-the ranges around their own, and the finds of all curves are merged.
+and shift of the vectors.  A curve's keys are cut into ranges.  Queries are compared with their
+own range on every curve first.  The last of the best found so far is then a floor: from the
+ranges further along, only better rows come back.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,6 +74,9 @@ def nearest_by_cosine(rows: DataFrame, queries: DataFrame, k: int, curves: int =
     ``rows(vec_id, vector)`` hold no zero vectors; ``queries`` (vec_id) names some of them.  A
     query's own vec_id is no candidate and ties go to the smaller vec_id.  Only vectors of equal
     length are compared.  The score is the cosine of the original vectors in double precision.
+
+    Of many equal vectors only the ``k`` + 1 with the smallest ids can be among anyone's
+    nearest, so the others are not compared, but they may ask like all rows.
     """
     def start():
         def compute(batch):
@@ -86,9 +91,11 @@ def nearest_by_cosine(rows: DataFrame, queries: DataFrame, k: int, curves: int =
                 keys[own] = np.stack([_curve_keys(v, c) for c in range(curves)], axis=1)
             return [keys.tolist()]
         return compute
-    ranges = max(1, math.ceil(rows.count() / ROWS_PER_RANGE))
-    keyed = materialize(with_computed(rows.withColumn("length", F.size("vector")), {"keys": T.ArrayType(T.LongType())}, start)
-                        .join(queries.select("vec_id", F.lit(True).alias("asks")).distinct(), "vec_id", "left"))
+    copies = Window.partitionBy("vector").orderBy("vec_id")
+    offered = rows.withColumn("copy", F.dense_rank().over(copies)).where(F.col("copy") <= k + 1).select("vec_id", "vector", F.lit(False).alias("asks"))
+    asked = rows.join(queries.select("vec_id").distinct(), "vec_id", "left_semi").select("vec_id", "vector", F.lit(True).alias("asks"))
+    keyed = materialize(with_computed(offered.unionByName(asked).withColumn("length", F.size("vector")), {"keys": T.ArrayType(T.LongType())}, start))
+    ranges = max(1, math.ceil(keyed.count() / ROWS_PER_RANGE))
 
     def meet(block: pa.Table, asked: pa.Table) -> pa.Table:
         out: list[list] = [[], [], []]
@@ -100,30 +107,44 @@ def nearest_by_cosine(rows: DataFrame, queries: DataFrame, k: int, curves: int =
             rough = (q / q_norms[:, None]) @ (v / norms[:, None]).T
             rough[names[:, None] == ids[None, :]] = -np.inf
             enough = min(k, len(ids))
-            least = -np.partition(-rough, enough - 1, axis=1)[:, enough - 1] - 1e-9
+            floor, floor_id = asked.column("floor").to_numpy(), asked.column("floor_id").to_numpy()
+            least = np.maximum(-np.partition(-rough, enough - 1, axis=1)[:, enough - 1], floor) - 1e-9
             for i, name in enumerate(names.tolist()):
                 near = np.flatnonzero((rough[i] >= least[i]) & (rough[i] > -np.inf))
                 score = (v[near] * q[i]).sum(axis=1) / (norms[near] * q_norms[i])
+                better = (score > floor[i]) | ((score == floor[i]) & (ids[near] < floor_id[i]))
+                near, score = near[better], score[better]
                 best = np.lexsort((ids[near], -score))[:k]
                 out[0] += [name] * len(best)
                 out[1] += ids[near][best].tolist()
                 out[2] += score[best].tolist()
         return pa.table({"query_id": pa.array(out[0], pa.int64()), "vec_id": pa.array(out[1], pa.int64()), "score": pa.array(out[2], pa.float64())})
 
-    found = None
-    for curve in range(curves):
-        line = materialize(keyed.select("vec_id", "vector", "length", "asks", F.col("keys")[curve].alias("key"))
-                           .repartitionByRange(ranges, "length", "key", "vec_id").withColumn("range", F.spark_partition_id()))
+    lines = [materialize(keyed.select("vec_id", "vector", "length", "asks", F.col("keys")[curve].alias("key"))
+                         .repartitionByRange(ranges, "length", "key", "vec_id").withColumn("range", F.spark_partition_id())) for curve in range(curves)]
+
+    def search(line: DataFrame, asking: DataFrame) -> DataFrame:
+        blocks = line.where("NOT asks").select("vec_id", "vector", "length", "range").groupBy("length", "range")
+        asked = asking.select(*(F.col(c).alias(c) for c in ("vec_id", "vector", "length", "range", "floor", "floor_id")))     # columns of their own
+        return blocks.cogroup(asked.groupBy("length", "range")).applyInArrow(
+            meet, "query_id long, vec_id long, score double")
+
+    no_floor = {"floor": F.lit(float("-inf")), "floor_id": F.lit(0).cast("long")}
+    near = reduce(DataFrame.unionByName, [search(line, line.where("asks").withColumns(no_floor)) for line in lines])
+    best = materialize(best_of_each(near.distinct(), k))
+    for line in lines:
         # every length has a stretch of the line to itself, and the window stays within it
         stretch = line.groupBy("length").agg(F.min("range").alias("low"), F.max("range").alias("high"))
         wide = F.ceil(share * (F.col("high") - F.col("low") + 1)).cast("int")
         first = F.greatest(F.col("low"), F.least(F.col("range") - F.floor(wide / 2).cast("int"), F.col("high") + 1 - wide))
-        asking = line.where("asks").join(stretch, "length").select(
-            *(F.col(c).alias(c) for c in ("vec_id", "vector", "length")), F.explode(F.sequence(first, F.least("high", first + wide - 1))).alias("range"))
-        some = line.select("vec_id", "vector", "length", "range").groupBy("length", "range").cogroup(asking.groupBy("length", "range")).applyInArrow(
-            meet, "query_id long, vec_id long, score double")
-        found = some if found is None else found.unionByName(some)
-    return best_of_each(found.distinct(), k)
+        floors = best.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"), F.col("vec_id").alias("floor_id"))
+        others = F.array_remove(F.sequence(first, F.least("high", first + wide - 1)), F.col("range"))
+        asking = (line.where("asks").join(stretch, "length").join(floors, "vec_id", "left")
+                  .select("vec_id", "vector", "length", F.coalesce("floor", no_floor["floor"]).alias("floor"),
+                          F.coalesce("floor_id", no_floor["floor_id"]).alias("floor_id"), F.explode(others).alias("range")))
+        found = search(line, asking).unionByName(best.drop("rank"))
+        best = materialize(best_of_each(found.distinct(), k))
+    return best
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, every: int = 50) -> DataFrame:
