@@ -129,7 +129,8 @@ class Tokenizer:
     cut into words by the file's pattern, and encoded word by word.
     """
 
-    def __init__(self, description: str):
+    def __init__(self, description: str, remembered: int = REMEMBERED_WORDS):
+        self.remembered = remembered
         spec = json.loads(description)
         vocab, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
         self.automaton = WordAutomaton({vocab[u] << 16 | vocab[v]: rank << 16 | vocab[u + v]
@@ -168,7 +169,7 @@ class Tokenizer:
         """Token ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
         cut = [self._split(t or "") for t in texts]
         new = {c for chunks in cut for c in chunks if c not in self.chunks}
-        if len(self.chunks) + len(new) > REMEMBERED_WORDS:
+        if len(self.chunks) + len(new) > self.remembered:
             self.chunks, self.words = dict(self.added), {}
             new = {c for chunks in cut for c in chunks}
         self._learn(list(new - self.added.keys()))
@@ -209,12 +210,18 @@ def _shared_description(spark: SparkSession, path: str | None):
         return spark.sparkContext.broadcast(f.read())
 
 
-def encode(docs: DataFrame, path: str | None = None, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Add ``ids``, the tokens of the text as little-endian 32-bit integers, and ``n_tokens``."""
+def encode(docs: DataFrame, path: str | None = None, text: str = "text", keep: list[str] | None = None,
+           remembered: int = REMEMBERED_WORDS) -> DataFrame:
+    """Add ``ids``, the tokens of the text as little-endian 32-bit integers, and ``n_tokens``.
+
+    A task remembers the tokens of up to ``remembered`` words, about 300 bytes each.  The memory
+    stays with the Python worker, so jobs that share their workers do well to lower it.
+    """
     shared = _shared_description(docs.sparkSession, path)
 
     def start():
         tokenizer = _tokenizer(shared.value)
+        tokenizer.remembered = remembered
 
         def compute(batch):
             ids = tokenizer.encode_batch(batch.column(text).to_pylist())
