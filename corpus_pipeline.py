@@ -16,6 +16,8 @@ from kestrel.sources.tables import read_table
 
 #: Mean probability below which a text is in none of the known languages.
 LEAST_LANGUAGE_SCORE = 0.35
+#: Words whose tokens a Python worker keeps, few enough to leave room for the other stages.
+REMEMBERED_WORDS = 200_000
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,7 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """doc_id, source, ids (little-endian 32-bit integers) and n_tokens of every piece of text; a null text has none."""
-    return bpe.encode(docs, keep=["doc_id", "source"])
+    return bpe.encode(docs, keep=["doc_id", "source"], remembered=REMEMBERED_WORDS)
 
 
 STAGES = [
