@@ -21,6 +21,7 @@ from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.functions.columns import ts_literal
 from kestrel.operators.ordering import materialize, with_position
 from kestrel.plans.retail import valid_sales
 from kestrel.session import run_dir
@@ -178,13 +179,19 @@ def country_itemsets(baskets: DataFrame, min_support: float, max_len: int) -> Da
     return reduce(DataFrame.unionByName, found)
 
 
+def rules_of_countries(baskets: DataFrame, path: str, min_support: float, min_baskets: int, max_len: int) -> DataFrame:
+    """Rules of every country with at least ``min_baskets`` of ``baskets(country, invoice, items)``, stored at ``path`` by country."""
+    baskets = materialize(baskets)
+    large = baskets.groupBy("country").agg(F.count("*").alias("n")).where(F.col("n") >= min_baskets)
+    sets = country_itemsets(baskets.join(large.select("country"), "country"), min_support, max_len)
+    return store_table(rules_from_itemsets(sets, ["country"]), path, partition_by=["country"])
+
+
 def country_rules(spark: SparkSession, data_dir: str, min_support: float = 0.01, min_baskets: int = 100,
                   max_len: int = 4, out_dir: str | None = None) -> DataFrame:
     """Mine rules for every country with at least ``min_baskets`` baskets and store them by country."""
-    baskets = materialize(country_baskets(valid_sales(read_table(spark, data_dir, "invoice_lines")), "stock_code"))
-    large = baskets.groupBy("country").agg(F.count("*").alias("n")).where(F.col("n") >= min_baskets)
-    sets = country_itemsets(baskets.join(large.select("country"), "country"), min_support, max_len)
-    return store_table(rules_from_itemsets(sets, ["country"]), out_dir or run_dir(spark, "country_rules"), partition_by=["country"])
+    baskets = country_baskets(valid_sales(read_table(spark, data_dir, "invoice_lines")), "stock_code")
+    return rules_of_countries(baskets, out_dir or run_dir(spark, "country_rules"), min_support, min_baskets, max_len)
 
 
 def description_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,13 +202,11 @@ def description_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return country_baskets(valid_sales(read_table(spark, data_dir, "invoice_lines")), "description")
 
 
-def suggest_by_rules(baskets: DataFrame, rules: DataFrame, rec_count: int = 5) -> DataFrame:
-    """The ``rec_count`` codes that rules suggest most strongly for each of ``baskets(country, invoice, items)``.
+def applying_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each of ``baskets(country, invoice, items)`` with the antecedents it holds and what rules suggest for them.
 
-    A rule applies to baskets of its country that hold all its antecedents.  A basket meets
-    only the rules whose rarest antecedent it holds, and is then searched for the others.  A
-    code's lift is the highest of the applying rules; lifts are compared to 10 decimals,
-    ties by code.
+    A basket meets only the rules of its country whose rarest antecedent it holds, and is
+    then searched for the others.  ``suggested`` lists codes with their highest lift.
     """
     held = baskets.select("country", "invoice", F.explode("items").alias("code"))
     counts = held.groupBy("country", "code").agg(F.count("*").alias("n"))
@@ -212,8 +217,16 @@ def suggest_by_rules(baskets: DataFrame, rules: DataFrame, rec_count: int = 5) -
               .groupBy("country", "antecedents").agg(F.min_by("code", F.struct("n", "code")).alias("code")))
     index = materialize(suggested.join(rarest, ["country", "antecedents"]))
     met = held.join(index, ["country", "code"]).select("country", "invoice", "antecedents", "suggested").join(baskets, ["country", "invoice"])
-    applying = met.where(F.size(F.array_except("antecedents", "items")) == 0)
-    new = applying.select("country", "invoice", "items", F.inline("suggested")).where(~F.array_contains("items", F.col("recommended_code")))
+    return met.where(F.size(F.array_except("antecedents", "items")) == 0)
+
+
+def suggest_by_rules(baskets: DataFrame, rules: DataFrame, rec_count: int = 5) -> DataFrame:
+    """The ``rec_count`` codes that rules suggest most strongly for each of ``baskets(country, invoice, items)``.
+
+    A rule applies to baskets of its country that hold all its antecedents.  A code's lift is
+    the highest of the applying rules; lifts are compared to 10 decimals, ties by code.
+    """
+    new = applying_rules(baskets, rules).select("country", "invoice", "items", F.inline("suggested")).where(~F.array_contains("items", F.col("recommended_code")))
     best = new.groupBy("country", "invoice", "recommended_code").agg(F.max("lift").alias("lift"))
     order = Window.partitionBy("country", "invoice").orderBy(F.round("lift", 10).desc(), "recommended_code")
     return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rec_count)
@@ -228,6 +241,48 @@ def basket_recommend(spark: SparkSession, data_dir: str, rec_count: int = 5, min
     return suggest_by_rules(materialize(baskets), rules, rec_count)
 
 
+def left_out_hits(baskets: DataFrame, rules: DataFrame, rec_count: int = 5) -> DataFrame:
+    """For each of ``baskets(country, invoice, items)``, how many items rules would suggest if just that item were missing.
+
+    No basket is copied for its items.  Leaving out an item only takes away the rules that
+    need it, so every code outside the basket keeps its best rule, and for each antecedent of
+    that rule the best one without it.  An item is a hit if fewer than ``rec_count`` of these
+    codes come before it.
+    """
+    code = ["country", "invoice", "recommended_code"]
+    found = applying_rules(baskets, rules).select("country", "invoice", "items", "antecedents", F.inline("suggested"))
+    found = found.withColumn("lift", F.round("lift", 10)).withColumn(
+        "needed", F.first("antecedents").over(Window.partitionBy(*code).orderBy(F.desc("lift"))))
+    longest = rules.agg(F.max(F.size("antecedents"))).first()[0] or 0
+    without = [F.max(F.when(~F.array_contains("antecedents", F.get("needed", F.lit(i))), F.col("lift"))) for i in range(longest)]
+    best = found.groupBy(*code).agg(
+        F.first(F.array_contains("items", F.col("recommended_code"))).alias("inside"), F.max("lift").alias("lift"),
+        F.first("needed").alias("needed"), F.array(*without).cast("array<double>").alias("without"))
+    entry = F.struct(F.col("recommended_code").alias("code"), "lift", "needed", "without")
+    judged = best.groupBy("country", "invoice").agg(F.collect_list(F.when(F.col("inside"), entry)).alias("left_out"),
+                                                    F.collect_list(F.when(~F.col("inside"), entry)).alias("others"))
+
+    def comes_before(other, item):
+        place = F.array_position(other["needed"], item["code"]).cast("int")
+        lift = F.when(place == 0, other["lift"]).otherwise(F.get(other["without"], place - 1))
+        return F.coalesce((lift > item["lift"]) | ((lift == item["lift"]) & (other["code"] < item["code"])), F.lit(False))
+
+    hits = F.filter("left_out", lambda item: F.size(F.filter("others", lambda other: comes_before(other, item))) < rec_count)
+    return (baskets.join(judged.select("country", "invoice", F.size(hits).alias("n_hits")), ["country", "invoice"], "left")
+            .select("country", "invoice", F.size("items").cast("long").alias("n_items"), F.coalesce("n_hits", F.lit(0)).cast("long").alias("n_hits")))
+
+
+def basket_backtest(spark: SparkSession, data_dir: str, cutoff: str = "2023-09-16 00:00:00", rec_count: int = 5, min_support: float = 0.01,
+                    min_baskets: int = 100, max_len: int = 4) -> DataFrame:
+    """Judge the suggestions: leave each product out of the baskets since ``cutoff`` and see whether earlier rules suggest it."""
+    lines = valid_sales(read_table(spark, data_dir, "invoice_lines"))
+    earlier = F.col("invoice_date") < ts_literal(cutoff)
+    rules = rules_of_countries(country_baskets(lines.where(earlier), "stock_code"), run_dir(spark, "basket_backtest"), min_support,
+                               min_baskets, max_len)
+    later = country_baskets(lines.where(~earlier), "stock_code").where(F.size("items") >= 2)
+    return left_out_hits(materialize(later), rules, rec_count)
+
+
 BASKETS_SQL = """
 WITH l AS (
   SELECT * FROM invoice_lines

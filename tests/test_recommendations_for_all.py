@@ -77,6 +77,44 @@ def test_baskets_get_what_the_applying_rules_suggest(spark, mid_dir):
     assert want and sorted(map(tuple, got)) == sorted(want)
 
 
+def _hits_by_hand(held, rules, n):
+    hits = 0
+    for code in held["items"]:
+        rest = {"country": held["country"], "invoice": held["invoice"], "items": [c for c in held["items"] if c != code]}
+        hits += code in [row[3] for row in _suggested_by_hand(rest, rules, n)]
+    return held["country"], held["invoice"], len(held["items"]), hits
+
+
+@pytest.mark.parametrize("n", [1, 3])
+def test_items_left_out_of_baskets_are_suggested_again(spark, n):
+    # Made-up rules among ten codes, with few different lifts, so that many suggestions tie.
+    rng = np.random.default_rng(n)
+    draw = lambda k: sorted(rng.choice(list("abcdefghij"), k, replace=False).tolist())
+    rules = []
+    for country in "AB":
+        for _ in range(60):
+            codes = rng.permutation(draw(int(rng.integers(2, 5)))).tolist()
+            cut = int(rng.integers(1, len(codes)))
+            rules.append((country, sorted(codes[:cut]), sorted(codes[cut:]), float(rng.integers(1, 12)) / 3))
+    held = [(c, str(i), draw(int(rng.integers(2, 7)))) for c in "ABC" for i in range(40)]
+    known = spark.createDataFrame(rules, "country string, antecedents array<string>, consequents array<string>, lift double")
+    shopped = spark.createDataFrame(held, "country string, invoice string, items array<string>")
+    want = [_hits_by_hand(b, known.collect(), n) for b in shopped.collect()]
+    got = baskets.left_out_hits(shopped, known, n).collect()
+    assert sum(w[3] for w in want) > 10 and sorted(map(tuple, got)) == sorted(want)
+
+
+def test_later_lines_leave_the_backtest_rules_alone(spark, mid_dir):
+    cutoff = "2023-09-16 00:00:00"
+    lines = baskets.valid_sales(read_table(spark, mid_dir, "invoice_lines"))
+    earlier = baskets.country_baskets(lines.where(f"invoice_date < '{cutoff}'"), "stock_code")
+    rules = baskets.rules_from_itemsets(baskets.country_itemsets(
+        earlier.join(earlier.groupBy("country").count().where("count >= 100"), "country").drop("count"), 0.04, 4), ["country"]).collect()
+    held = [b for b in baskets.country_baskets(lines.where(f"invoice_date >= '{cutoff}'"), "stock_code").collect() if len(b["items"]) > 1]
+    got = baskets.basket_backtest(spark, mid_dir, cutoff, min_support=0.04).collect()
+    assert held and sorted(map(tuple, got)) == sorted(_hits_by_hand(b, rules, 5) for b in held)
+
+
 def test_readable_baskets_keep_names_apart(spark):
     # Made-up lines: one name with and without a trailing blank, and a product given back.
     lines = spark.createDataFrame([("A", "1", "mug", 2), ("A", "1", "mug ", 1), ("A", "1", "pen", 1), ("A", "1", "pen", -1), ("B", "1", "mug", 1)],
