@@ -42,8 +42,13 @@ def bgnbd_expected(t, x, t_x, big_t, r, alpha, a, b):
     """Expected purchases in the next t periods given (x, t_x, T).
 
     Uses 2F1(r+x, b+x; a+b+x-1; z) = (1-z)^(a-1-r-x) 2F1(a+b-1-r, a-1; a+b+x-1; z),
-    whose series stays short however large x is.
+    whose series stays short however large x is.  The formula has a gap at a = 1, which is
+    bridged from both sides.
     """
+    gap = 1e-5
+    if abs(a - 1.0) < gap / 2:
+        below, above = (bgnbd_expected(t, x, t_x, big_t, r, alpha, near, b) for near in (1.0 - gap, 1.0 + gap))
+        return below + (above - below) * (a - 1.0 + gap) / (2 * gap)
     t, x, t_x, big_t = (np.asarray(v, dtype="float64") for v in (t, x, t_x, big_t))
     z = t / (alpha + big_t + t)
     c = a + b + x - 1.0

@@ -29,7 +29,10 @@ def lgamma(z: np.ndarray) -> np.ndarray:
 
 
 def hyp2f1_series(a: np.ndarray, b: np.ndarray, c: np.ndarray, z: np.ndarray, max_terms: int = 5000) -> np.ndarray:
-    """Gauss hypergeometric 2F1(a, b; c; z) for 0 <= z < 1 by its power series, element-wise."""
+    """Gauss hypergeometric 2F1(a, b; c; z) for 0 <= z < 1 by its power series, element-wise.
+
+    NaN where ``max_terms`` do not settle the sum, which takes z very near 1.
+    """
     a, b, c, z = (np.asarray(v, dtype="float64") for v in (a, b, c, z))
     term = np.ones(np.broadcast(a, b, c, z).shape)
     total = term.copy()
@@ -40,7 +43,7 @@ def hyp2f1_series(a: np.ndarray, b: np.ndarray, c: np.ndarray, z: np.ndarray, ma
         active = active & (np.abs(term) > 1e-17 * np.abs(total))
         if not active.any():
             break
-    return total
+    return np.where(active, np.nan, total)
 
 
 cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
