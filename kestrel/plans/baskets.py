@@ -18,7 +18,7 @@ import math
 from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth, PrefixSpan
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import ts_literal
@@ -206,18 +206,35 @@ def applying_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     """Each of ``baskets(country, invoice, items)`` with the antecedents it holds and what rules suggest for them.
 
     A basket meets only the rules of its country whose rarest antecedent it holds, and is
-    then searched for the others.  ``suggested`` lists codes with their highest lift.
+    searched for the others on the spot, so rules that don't apply are never moved.  ``items``
+    keeps only the codes that some rule of the country names.  ``suggested`` lists codes with
+    their highest lift, best first: by lift to 10 decimals, then by code.
     """
-    held = baskets.select("country", "invoice", F.explode("items").alias("code"))
+    named = rules.select("country", F.explode(F.concat("antecedents", "consequents")).alias("code")).distinct()
+    held = materialize(baskets.select("country", "invoice", F.explode("items").alias("code")).join(named, ["country", "code"])
+                       .groupBy("country", "invoice").agg(F.collect_list("code").alias("items"))
+                       .select("country", "invoice", "items", F.explode("items").alias("code")))
     counts = held.groupBy("country", "code").agg(F.count("*").alias("n"))
     suggested = rules.select("country", "antecedents", F.explode("consequents").alias("recommended_code"), "lift")
+    entry = F.struct((-F.round("lift", 10)).alias("order"), "recommended_code", "lift")
     suggested = (suggested.groupBy("country", "antecedents", "recommended_code").agg(F.max("lift").alias("lift"))
-                 .groupBy("country", "antecedents").agg(F.collect_list(F.struct("recommended_code", "lift")).alias("suggested")))
+                 .groupBy("country", "antecedents").agg(F.array_sort(F.collect_list(entry)).alias("suggested")))
     rarest = (suggested.select("country", "antecedents", F.explode("antecedents").alias("code")).join(counts, ["country", "code"])
               .groupBy("country", "antecedents").agg(F.min_by("code", F.struct("n", "code")).alias("code")))
     index = materialize(suggested.join(rarest, ["country", "antecedents"]))
-    met = held.join(index, ["country", "code"]).select("country", "invoice", "antecedents", "suggested").join(baskets, ["country", "invoice"])
-    return met.where(F.size(F.array_except("antecedents", "items")) == 0)
+    return (held.join(index, ["country", "code"]).where(F.size(F.array_except("antecedents", "items")) == 0)
+            .select("country", "invoice", "items", "antecedents", "suggested"))
+
+
+def best_new(n: int) -> Column:
+    """The first ``n`` of ``suggested`` that are not in ``items``.
+
+    A code among a basket's ``n`` best is also among the ``n`` best of the antecedents that
+    give it its highest lift, so the others need not be compared.  They lie among the first
+    ``n`` and as many more as the basket has items.
+    """
+    first = F.slice("suggested", 1, F.size("items") + n)
+    return F.slice(F.filter(first, lambda s: ~F.array_contains("items", s["recommended_code"])), 1, n)
 
 
 def suggest_by_rules(baskets: DataFrame, rules: DataFrame, rec_count: int = 5) -> DataFrame:
@@ -226,7 +243,7 @@ def suggest_by_rules(baskets: DataFrame, rules: DataFrame, rec_count: int = 5) -
     A rule applies to baskets of its country that hold all its antecedents.  A code's lift is
     the highest of the applying rules; lifts are compared to 10 decimals, ties by code.
     """
-    new = applying_rules(baskets, rules).select("country", "invoice", "items", F.inline("suggested")).where(~F.array_contains("items", F.col("recommended_code")))
+    new = applying_rules(baskets, rules).select("country", "invoice", F.inline(best_new(rec_count)))
     best = new.groupBy("country", "invoice", "recommended_code").agg(F.max("lift").alias("lift"))
     order = Window.partitionBy("country", "invoice").orderBy(F.round("lift", 10).desc(), "recommended_code")
     return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rec_count)

@@ -77,6 +77,18 @@ def test_baskets_get_what_the_applying_rules_suggest(spark, mid_dir):
     assert want and sorted(map(tuple, got)) == sorted(want)
 
 
+def test_rules_that_do_not_apply_are_dropped_where_they_are_found(spark):
+    # Made-up basket and rules: x is in no rule, and the second rule lacks b.
+    held = spark.createDataFrame([("A", "1", ["a", "c", "x"])], "country string, invoice string, items array<string>")
+    rules = spark.createDataFrame([("A", ["a"], ["c", "d"], 2.0), ("A", ["a"], ["e"], 3.0), ("A", ["a", "b"], ["d"], 9.0)],
+                                  "country string, antecedents array<string>, consequents array<string>, lift double")
+    found = baskets.applying_rules(held, rules)
+    (row,) = found.collect()
+    assert sorted(row["items"]) == ["a", "c"] and row["antecedents"] == ["a"]
+    assert [(s["recommended_code"], s["lift"]) for s in row["suggested"]] == [("e", 3.0), ("c", 2.0), ("d", 2.0)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1        # none that moves them to their baskets
+
+
 def _hits_by_hand(held, rules, n):
     hits = 0
     for code in held["items"]:
