@@ -19,6 +19,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+#: Lines of a CSV file.  A text may hold line breaks, so a file cannot be split between the tasks that read it.
+LINES_PER_FILE = 250_000
+
 #: What a quoted empty field reads as at first, so that it is not taken for a null.
 QUOTED_EMPTY = "\u0000empty"
 
@@ -27,11 +30,12 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as CSV with a header, quoting and escaping text.
 
     Nulls are written as nothing and empty strings as "" so both survive a
-    round trip.  Files are written in parallel unless ``single_file`` is set
-    (meant for small exports such as id lists).
+    round trip.  Files are written in parallel, with up to ``LINES_PER_FILE`` lines
+    each, unless ``single_file`` is set (meant for small exports such as id lists).
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    lines = 0 if single_file else LINES_PER_FILE          # 0 sets no limit
+    out.write.mode("overwrite").options(**CSV_OPTIONS).option("maxRecordsPerFile", lines).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
