@@ -267,14 +267,17 @@ def left_out_hits(baskets: DataFrame, rules: DataFrame, rec_count: int = 5) -> D
     codes come before it.
     """
     code = ["country", "invoice", "recommended_code"]
-    found = applying_rules(baskets, rules).select("country", "invoice", "items", "antecedents", F.inline("suggested"))
-    found = found.withColumn("lift", F.round("lift", 10)).withColumn(
+    applying = applying_rules(baskets, rules)
+    held = F.filter("suggested", lambda s: F.array_contains("items", s["recommended_code"]))
+    inside = (applying.select("country", "invoice", F.inline(held)).groupBy(*code).agg(F.round(F.max("lift"), 10).alias("lift"))
+              .withColumn("inside", F.lit(True)))
+    found = applying.select("country", "invoice", "antecedents", F.inline(best_new(rec_count))).withColumn("lift", F.round("lift", 10)).withColumn(
         "needed", F.first("antecedents").over(Window.partitionBy(*code).orderBy(F.desc("lift"))))
     longest = rules.agg(F.max(F.size("antecedents"))).first()[0] or 0
     without = [F.max(F.when(~F.array_contains("antecedents", F.get("needed", F.lit(i))), F.col("lift"))) for i in range(longest)]
-    best = found.groupBy(*code).agg(
-        F.first(F.array_contains("items", F.col("recommended_code"))).alias("inside"), F.max("lift").alias("lift"),
-        F.first("needed").alias("needed"), F.array(*without).cast("array<double>").alias("without"))
+    outside = found.groupBy(*code).agg(F.max("lift").alias("lift"), F.first("needed").alias("needed"),
+                                       F.array(*without).cast("array<double>").alias("without")).withColumn("inside", F.lit(False))
+    best = outside.unionByName(inside, allowMissingColumns=True)
     entry = F.struct(F.col("recommended_code").alias("code"), "lift", "needed", "without")
     judged = best.groupBy("country", "invoice").agg(F.collect_list(F.when(F.col("inside"), entry)).alias("left_out"),
                                                     F.collect_list(F.when(~F.col("inside"), entry)).alias("others"))

@@ -116,6 +116,17 @@ def test_items_left_out_of_baskets_are_suggested_again(spark, n):
     assert sum(w[3] for w in want) > 10 and sorted(map(tuple, got)) == sorted(want)
 
 
+def test_only_the_best_suggestions_of_each_rule_are_ranked_for_left_out_items(spark):
+    # Made-up basket and rules: without b, the code e comes before it and only f and g after.
+    held = spark.createDataFrame([("A", "1", ["a", "b"])], "country string, invoice string, items array<string>")
+    rules = spark.createDataFrame([("A", ["a"], ["e"], 3.0), ("A", ["a"], ["b", "f", "g"], 2.0)],
+                                  "country string, antecedents array<string>, consequents array<string>, lift double")
+    for n, hits in [(1, 0), (2, 1)]:
+        got = baskets.left_out_hits(held, rules, n)
+        assert [tuple(r) for r in got.collect()] == [("A", "1", 2, hits)]
+        assert "slice(" in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_later_lines_leave_the_backtest_rules_alone(spark, mid_dir):
     cutoff = "2023-09-16 00:00:00"
     lines = baskets.valid_sales(read_table(spark, mid_dir, "invoice_lines"))
