@@ -25,7 +25,7 @@ from kestrel.operators.ordering import materialize
 from kestrel.sources.tables import read_table
 
 WINDOW_WORDS, NAME_WORDS = 50, 8
-WORDS_PER_SHARD = 1_000_000
+WORDS_PER_SHARD = 500_000
 
 
 class BitVector:

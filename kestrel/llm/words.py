@@ -15,7 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WORD = r"[^\x20\x09-\x0D]+"
-CHUNK_BYTES = 1 << 20
+#: Small chunks keep a worker small: each byte needs some 40 more while its text is cut.
+CHUNK_BYTES = 1 << 18
 
 _rng = np.random.default_rng(20240229)
 _BYTE_VALUE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -66,7 +67,7 @@ def _text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_chunks(column: pa.Array, lower: bool = False, gaps: np.ndarray = _IS_SPACE) -> Iterator[WordChunk]:
-    """Cut the texts of a string column into hashed words, about a megabyte at a time.
+    """Cut the texts of a string column into hashed words, about ``CHUNK_BYTES`` at a time.
 
     A null counts as an empty text.  ``lower`` folds A-Z to a-z and nothing else.  ``gaps``
     tells for each byte value whether it stands between words.

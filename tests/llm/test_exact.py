@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -110,6 +111,17 @@ def test_a_line_in_most_documents_does_not_fill_one_task(spark, monkeypatch):
     assert removed == {i: 68 if i == 90 else 0 for i in range(300)}
 
 
+def test_cutting_long_columns_needs_little_memory():
+    column = pa.array([" ".join(f"w{i * j}" for j in range(400)) for i in range(1500)])
+    list(repeats._named_runs(column[:1], 50))
+    tracemalloc.start()
+    runs = sum(len(text) for text, *_ in repeats._named_runs(column, 50))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert runs > 1500 and column.nbytes > 3 << 20
+    assert peak < 20 << 20
+
+
 def test_tokens_equal_the_library(docs):
     table, texts = docs
     library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
