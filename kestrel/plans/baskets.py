@@ -2,25 +2,20 @@
 rules with their metrics, strong rules, per-country rule tables and product
 recommendations from rules.
 
-Itemsets are mined with Spark ML's parallel FP-growth, which never lists the
-pairs inside a basket.  When the itemset length is capped, Spark ML's
-PrefixSpan mines instead (each basket as a one-element sequence, so its
-patterns are exactly the itemsets): it stops growing patterns at the cap,
-where FP-growth would list every longer set first.  The baskets of all countries
-are mined at once, by intersecting the sets of baskets that items occur in.  Rules are derived from the itemsets (every split of an
-itemset into two non-empty sides), because FP-growth's own rules have
-single-item consequents only.
+Itemsets are grown item by item and counted in bitmaps of baskets
+(``functions/basket_bits.py``).  The baskets of all countries are mined at once, by
+intersecting the sets of baskets that items occur in.  Rules are derived from the
+itemsets: every split of an itemset into two non-empty sides.
 """
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.functions.basket_bits import BASKETS, count_sets, packer
 from kestrel.functions.columns import ts_literal
 from kestrel.operators.ordering import materialize, with_position
 from kestrel.plans.retail import valid_sales
@@ -31,6 +26,8 @@ from kestrel.sources.tables import read_table
 SEP = "\u0001"
 #: The country with most baskets.  A support of 1% among a handful of baskets would admit every subset of each.
 MAIN_COUNTRY = "Netherlands"
+#: Blocks of baskets that a task counts in, and itemsets that are looked up there at a time.
+BLOCKS_PER_TASK, SETS_PER_CHUNK = 8, 1000
 
 
 def baskets_from_lines(lines: DataFrame) -> DataFrame:
@@ -53,31 +50,51 @@ def country_lines(spark: SparkSession, data_dir: str, country: str) -> DataFrame
 
 
 def frequent_itemsets_of(baskets: DataFrame, min_support: float, max_len: int | None = None) -> DataFrame:
-    """Itemsets with support >= min_support (count / baskets, in double precision).
+    """Itemsets with support >= min_support (count / baskets, in double precision), of up to ``max_len`` items if given.
 
-    FP-growth runs with a threshold a hair below the requested one, and the exact
-    support test is applied afterwards, so a set exactly at the threshold is kept
-    whatever rounding its count/basket quotient meets.
+    Baskets are packed once into blocks of bits.  Two frequent sets that differ in their last
+    item make a longer one, which is counted block by block, so a task needs one block at a
+    time and only counts are moved.
     """
     baskets = materialize(baskets)
     n = baskets.count()
-    if n == 0:
+    support = F.col("count") / F.lit(float(n))
+    placed = baskets.select(F.monotonically_increasing_id().alias("place"), "items")
+    held = placed.select("place", F.explode(F.array_distinct("items")).alias("item"))
+    single = materialize(held.groupBy("item").agg(F.count("*").alias("count")).where(support >= float(min_support)))
+    numbered = materialize(with_position(single, ["item"], name="number").withColumn("number", (F.col("number") - 1).cast("int")))
+    n_items = numbered.count()
+    blocks = (held.join(numbered.select("item", "number"), "item")
+              .select(F.expr(f"place div {BASKETS}").alias("block"), (F.col("place") % BASKETS).alias("place"), "number")
+              .groupBy("block").applyInArrow(packer(n_items), "bits binary, width int"))
+    blocks = materialize(blocks.repartition(1 + n // (BLOCKS_PER_TASK * BASKETS)))
+    frequent, size, found = numbered.select(F.array(F.struct("number", "item")).alias("set"), "count"), 1, []
+    n_sets = n_items
+    while n_sets and (max_len is None or size <= max_len):
+        found.append(frequent.select(F.col("set.item").alias("itemset"), F.lit(size).alias("n_items"), "count", support.alias("support")))
+        if size != max_len:
+            frequent = materialize(longer_sets(frequent, size, blocks, 1 + n_sets // SETS_PER_CHUNK)
+                                   .where((F.col("count") > 0) & (support >= float(min_support))))
+            n_sets = frequent.count()
+        size += 1
+    if not found:
         return baskets.sparkSession.createDataFrame([], "itemset array<string>, n_items int, count bigint, support double")
-    min_count = max(1, math.ceil(min_support * n - 1e-9))
-    threshold = max(0.0, (min_count - 0.5) / n)
-    if max_len is None:
-        model = FPGrowth(itemsCol="items", minSupport=threshold, minConfidence=1.0).fit(baskets)
-        sets = model.freqItemsets.select(F.array_sort("items").alias("itemset"), F.col("freq").alias("count"))
-    else:
-        miner = PrefixSpan(minSupport=threshold, maxPatternLength=max_len, sequenceCol="_seq")
-        found = miner.findFrequentSequentialPatterns(baskets.select(F.array("items").alias("_seq")))
-        sets = found.select(F.array_sort(F.col("sequence")[0]).alias("itemset"), F.col("freq").alias("count"))
-    out = (sets.withColumn("support", F.col("count") / F.lit(float(n)))
-               .where(F.col("support") >= F.lit(float(min_support)))
-               .withColumn("n_items", F.size("itemset").cast("int")))
-    if max_len is not None:
-        out = out.where(F.col("n_items") <= max_len)
-    return out.select("itemset", "n_items", "count", "support")
+    return reduce(DataFrame.unionByName, found)
+
+
+def longer_sets(frequent: DataFrame, size: int, blocks: DataFrame, chunks: int) -> DataFrame:
+    """The sets of ``size`` + 1 items whose first ones, with either of the last two, are in ``frequent(set, count)``, with their counts."""
+    families = frequent.groupBy(F.slice("set", 1, size - 1).alias("first")).agg(
+        F.array_sort(F.collect_list(F.element_at("set", -1))).alias("lasts"))
+    pairs = families.select("first", "lasts", F.posexplode("lasts").alias("i", "last")).where(F.col("i") + 1 < F.size("lasts")).select(
+        F.concat("first", F.array("last")).alias("held"), F.slice("lasts", F.col("i") + 2, F.size("lasts")).alias("others"))
+    asked = pairs.groupBy(F.pmod(F.xxhash64("held"), F.lit(chunks)).alias("chunk")).agg(
+        F.array_sort(F.collect_list(F.struct("held", "others"))).alias("asked"))
+    numbers = F.transform("asked", lambda a: F.struct(a["held"]["number"].alias("held"), a["others"]["number"].alias("others")))
+    counts = (blocks.crossJoin(F.broadcast(asked.select("chunk", numbers.alias("asked")))).mapInArrow(count_sets, "chunk long, counts array<long>")
+              .select("chunk", F.posexplode("counts").alias("i", "count")).groupBy("chunk", "i").agg(F.sum("count").alias("count")))
+    sets = F.flatten(F.transform("asked", lambda a: F.transform(a["others"], lambda o: F.concat(a["held"], F.array(o)))))
+    return asked.select("chunk", F.posexplode(sets).alias("i", "set")).join(counts, ["chunk", "i"]).select("set", "count")
 
 
 def rules_from_itemsets(itemsets: DataFrame, group: list[str] | None = None) -> DataFrame:

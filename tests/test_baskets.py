@@ -70,6 +70,21 @@ def test_length_cap_bounds_wide_baskets(spark):
     assert baskets.frequent_itemsets_of(wide, 0.5, max_len=2).count() == 40 + 40 * 39 // 2
 
 
+def test_itemsets_are_counted_over_many_blocks_of_baskets(spark, monkeypatch):
+    for name, value in {"BASKETS": 64, "BLOCKS_PER_TASK": 2, "SETS_PER_CHUNK": 5}.items():
+        monkeypatch.setattr(baskets, name, value)
+    # Made-up baskets for the test: number i holds the divisors of i among 2 to 12.
+    held = [[f"{d:02d}" for d in range(2, 13) if i % d == 0] for i in range(1, 1001)]
+    frame = spark.createDataFrame([(str(i), items) for i, items in enumerate(held)], "invoice string, items array<string>")
+    want = {}
+    for items in held:
+        for k in range(1, len(items) + 1):
+            for combo in combinations(items, k):
+                want[combo] = want.get(combo, 0) + 1
+    got = {tuple(r["itemset"]): r["count"] for r in baskets.frequent_itemsets_of(frame, 0.02).collect()}
+    assert got == {s: n for s, n in want.items() if n >= 20} and max(map(len, got)) > 4
+
+
 def test_baskets_keep_items_with_positive_total(spark):
     # Made-up invoice lines: item Y is returned within the same invoice.
     lines = spark.createDataFrame([("1", "X", 2), ("1", "Y", 1), ("1", "Y", -1), ("2", "Y", 3)],
