@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from kestrel.functions import rating_sums
@@ -144,3 +145,16 @@ def test_readable_baskets_keep_names_apart(spark):
                                   "country string, invoice string, description string, quantity long")
     got = {(r.country, r.invoice): r["items"] for r in baskets.country_baskets(lines, "description").collect()}
     assert got == {("A", "1"): ["mug", "mug "], ("B", "1"): ["mug"]}
+
+
+def test_users_with_few_ratings_need_no_matrices(monkeypatch):
+    # Made-up ratings for the test: 3,000 users with up to 20 titles out of two blocks.
+    rng = np.random.default_rng(3)
+    made_up = pd.DataFrame({"user_id": rng.integers(0, 3000, 60_000), "title_id": rng.integers(0, 2 * rating_sums.TITLES, 60_000)}).drop_duplicates()
+    made_up = made_up.assign(low=0, high=1, rating=rng.integers(1, 11, len(made_up)) / 2)
+    rows = pa.Table.from_pandas(made_up, preserve_index=False)
+    with monkeypatch.context() as patch:
+        patch.setattr(rating_sums, "PAIRS", 0)
+        multiplied = rating_sums.pair_sums(rows)
+    monkeypatch.setattr(rating_sums, "_multiplied", None)
+    assert rating_sums.pair_sums(rows).equals(multiplied) and multiplied.num_rows > 100_000
