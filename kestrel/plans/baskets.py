@@ -30,17 +30,24 @@ MAIN_COUNTRY = "Netherlands"
 BLOCKS_PER_TASK, SETS_PER_CHUNK = 8, 1000
 
 
+def items_by(lines: DataFrame, keys: list[str], item: str) -> DataFrame:
+    """Per ``keys`` the sorted distinct values of ``item`` whose summed quantity there is positive.
+
+    Lines are moved once, to where their basket is put together: hardly any repeat an item of
+    their basket, so adding quantities up before that would save nothing.
+    """
+    per_item = lines.select(*keys, item, "quantity").repartition(*keys).groupBy(*keys, item).agg(F.sum("quantity").alias("_q")).where(F.col("_q") > 0)
+    return per_item.groupBy(*keys).agg(F.array_sort(F.collect_list(item)).alias("items"))
+
+
 def baskets_from_lines(lines: DataFrame) -> DataFrame:
     """Per invoice the sorted distinct stock codes whose summed quantity there is positive."""
-    per_item = (lines.groupBy("invoice", "stock_code").agg(F.sum("quantity").alias("_q"))
-                     .where(F.col("_q") > 0))
-    return per_item.groupBy("invoice").agg(F.array_sort(F.collect_set("stock_code")).alias("items"))
+    return items_by(lines, ["invoice"], "stock_code")
 
 
 def country_baskets(lines: DataFrame, item: str) -> DataFrame:
     """Per country and invoice the sorted distinct values of ``item`` whose summed quantity there is positive."""
-    per_item = lines.groupBy("country", "invoice", item).agg(F.sum("quantity").alias("_q")).where(F.col("_q") > 0)
-    return per_item.groupBy("country", "invoice").agg(F.array_sort(F.collect_set(item)).alias("items"))
+    return items_by(lines, ["country", "invoice"], item)
 
 
 def country_lines(spark: SparkSession, data_dir: str, country: str) -> DataFrame:
@@ -64,7 +71,7 @@ def frequent_itemsets_of(baskets: DataFrame, min_support: float, max_len: int |
     single = materialize(held.groupBy("item").agg(F.count("*").alias("count")).where(support >= float(min_support)))
     numbered = materialize(with_position(single, ["item"], name="number").withColumn("number", (F.col("number") - 1).cast("int")))
     n_items = numbered.count()
-    blocks = (held.join(numbered.select("item", "number"), "item")
+    blocks = (held.join(F.broadcast(numbered.select("item", "number")), "item")
               .select(F.expr(f"place div {BASKETS}").alias("block"), (F.col("place") % BASKETS).alias("place"), "number")
               .groupBy("block").applyInArrow(packer(n_items), "bits binary, width int"))
     blocks = materialize(blocks.repartition(1 + n // (BLOCKS_PER_TASK * BASKETS)))

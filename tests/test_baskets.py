@@ -93,6 +93,17 @@ def test_baskets_keep_items_with_positive_total(spark):
     assert got == {"1": ["X"], "2": ["Y"]}
 
 
+def test_lines_are_moved_once_to_their_baskets(spark):
+    # Made-up invoice lines for the test: invoice 1 was written in two countries, with an item repeated and one returned.
+    lines = spark.createDataFrame([("x", "1", "B", 2), ("x", "1", "A", 1), ("x", "1", "B", 1), ("y", "1", "A", 1), ("y", "1", "C", 1), ("y", "1", "C", -1)],
+                                  "country string, invoice string, stock_code string, quantity long")
+    one, each = baskets.baskets_from_lines(lines), baskets.country_baskets(lines, "stock_code")
+    for found in (one, each):
+        assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [(r["invoice"], r["items"]) for r in one.collect()] == [("1", ["A", "B"])]
+    assert {(r["country"], r["invoice"]): r["items"] for r in each.collect()} == {("x", "1"): ["A", "B"], ("y", "1"): ["A"]}
+
+
 @pytest.mark.parametrize("min_support,max_len", [(0.25, 4), (0.125, 2), (0.375, 3), (0.125, 1)])
 def test_itemsets_of_all_countries_match_mining_each(spark, min_support, max_len):
     rows = [(c, f"{c}{k}{i}", items) for c, times in (("x", 1), ("y", 20)) for k in range(times) for i, items in BASKETS]
